@@ -57,6 +57,17 @@ def scan_nodes(html: Column, url: Column, body_class: Column, time_class: Column
     return _scan_udf(html, url, body_class, time_class)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input arrives in
+    fewer partitions (e.g. one large row group), so the Python scan runs in
+    parallel.  Inputs already split into enough partitions pass unchanged and
+    no shuffle is added."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2)
+    return df
+
+
 def select_nodes(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add ``nodes`` (scan output) and ``metas`` (first meta content by name/property).
 
@@ -64,6 +75,7 @@ def select_nodes(pages: DataFrame, html_col: str = "html") -> DataFrame:
     ``time_class`` (nullable: pages of unprofiled sites still yield links).
     """
     spark = pages.sparkSession
+    pages = spread(pages)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if int(spark.conf.get(key, "10000")) > ARROW_BATCH_ROWS:
         spark.conf.set(key, str(ARROW_BATCH_ROWS))
