@@ -62,7 +62,7 @@ def attach_images(pages: DataFrame, fetches: DataFrame, run_ts: datetime) -> Dat
         & F.coalesce(F.col("fetch_status") < err, F.lit(True))
         & F.coalesce(F.col("has_body"), F.lit(False))
     )
-    key = F.when(usable, image_key(F.col("final_url"), run_ts))
+    key = F.when(F.col("fetch_status").isNotNull(), image_key(F.col("final_url"), run_ts))
     reason = (
         F.when(F.col("img_src").isNull(), F.lit("no_url"))
         .when(F.col("fetch_status").isNull(), F.lit("not_fetched"))

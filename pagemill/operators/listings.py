@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The part of a listing body that is read: ``{"list": [{"id": ...}, ...]}``.
-# A string-typed id accepts both JSON numbers (kept as written) and strings.
-LISTING_SCHEMA = "struct<list:array<struct<id:string>>>"
+# Listing bodies look like ``{"list": [{"id": ...}, ...]}``.  They are parsed
+# as Variant values so that each entry is judged on its own: an entry that is
+# not an object, or whose id is missing, null, a boolean, an object or an
+# array, is skipped without invalidating the rest of the list.  A numeric id
+# keeps its JSON number text; a string id is used without quotes.
+_ID_TYPES = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
+
+
+def listing_items(body: Column) -> Column:
+    """``array<struct<id: string>>`` of the listed entries, null when the body
+    is missing, is not JSON or has no ``list`` array.  Entries whose id is not
+    a JSON number or string have a null id but keep their position."""
+    entries = F.try_variant_get(F.try_parse_json(body), "$.list", "array<variant>")
+
+    def entry(e: Column) -> Column:
+        raw = F.try_variant_get(e, "$.id", "variant")
+        ok = F.coalesce(F.schema_of_variant(raw).rlike(_ID_TYPES), F.lit(False))
+        return F.struct(F.when(ok, F.try_variant_get(e, "$.id", "string")).alias("id"))
+
+    return F.transform(entries, entry)
 
 
 def paginate_urls(site_profiles: DataFrame) -> DataFrame:
@@ -31,9 +48,8 @@ def paginate_urls(site_profiles: DataFrame) -> DataFrame:
 
 def parsed_listings(listings: DataFrame) -> DataFrame:
     """Listings with ``items`` = the parsed ``list`` array (null when unusable)."""
-    parsed = F.from_json(F.col("body"), LISTING_SCHEMA, {"mode": "PERMISSIVE"})
     usable_status = F.coalesce(F.col("status") < 400, F.lit(False))
-    return listings.withColumn("items", F.when(usable_status, parsed.getField("list")))
+    return listings.withColumn("items", F.when(usable_status, listing_items(F.col("body"))))
 
 
 def expand_listing(listings: DataFrame, site_profiles: DataFrame, in_range_only: bool = False) -> DataFrame:

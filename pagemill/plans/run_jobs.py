@@ -212,7 +212,7 @@ def image_copy_job(spark: SparkSession, root: str, out_dir: str | None = None) -
     res = rows.join(stored, "image_key", "left")
     return res.select(
         "page_id", "img_src", "image_key", "image_src",
-        F.coalesce(F.col("_stored"), F.lit(False)).alias("stored"),
+        (F.col("usable") & F.coalesce(F.col("_stored"), F.lit(False))).alias("stored"),
     )
 
 
