@@ -220,3 +220,80 @@ def inserted(tables, pages: pd.DataFrame) -> pd.DataFrame:
 
 
 __all__ = ["load", "page_table", "inserted", "route", "urljoin"]
+
+
+MEDIA = ("jpg", "jpeg", "png", "gif", "webp", "svg", "pdf", "mp3", "mp4", "zip")
+
+
+def url_key(u: str) -> str:
+    """Fragment dropped, query parameters sorted, scheme and host lower-cased."""
+    u = u.split("#", 1)[0]
+    if "?" in u:
+        base, q = u.split("?", 1)
+        u = base + "?" + "&".join(sorted(q.split("&")))
+    m = re.match(r"^([A-Za-z][A-Za-z0-9+.\-]*://)([^/?#]*)(.*)$", u, re.S)
+    if m:
+        u = m.group(1).lower() + m.group(2).lower() + m.group(3)
+    return u
+
+
+def page_links(page_url: str, hrefs: list[str]) -> list[str]:
+    """Absolute http(s) links of a page, media files dropped, first occurrence kept."""
+    out: list[str] = []
+    for h in hrefs:
+        h = h.strip(" \t\n\r\f")
+        if not h:
+            continue
+        try:
+            u = urljoin(page_url or "", h)
+        except ValueError:
+            continue
+        if not re.match(r"(?i)^https?://", u):
+            continue
+        path = re.match(r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)", u).group(1)
+        if re.search(r"(?i)\.(" + "|".join(MEDIA) + r")$", path):
+            continue
+        if u not in out:
+            out.append(u)
+    return out
+
+
+def crawl_depths(tables, pages: pd.DataFrame) -> dict[tuple[str, str], int]:
+    """Breadth-first reach from the seeds over links of the latest capture of each url."""
+    rules = tables["url_rules"]
+    profs = tables["site_profiles"].set_index("site")
+    latest = pages.sort_values(["fetched_at", "page_id"]).drop_duplicates(["site", "url"], keep="last")
+    edges: dict[tuple[str, str], set[str]] = {}
+    for r in latest.itertuples():
+        if not r.has_html:
+            continue
+        doms = list(profs.loc[r.site, "allowed_domains"])
+        for dst in page_links(r.url, r.links):
+            if host_ok(host_of(dst), doms) and route(r.site, dst, rules) is not None:
+                edges.setdefault((r.site, url_key(r.url)), set()).add(url_key(dst))
+    seeds = tables["seeds"]
+    seeds = seeds[seeds.site.isin(profs.index) & seeds.url.notna()]
+    depth: dict[tuple[str, str], int] = {}
+    frontier = set()
+    for s in seeds.itertuples():
+        k = (s.site, url_key(s.url))
+        depth[k] = 0
+        frontier.add(k)
+    seed_keys = set(frontier)
+    d = 0
+    while frontier:
+        nxt = set()
+        for site, key in frontier:
+            limit = _none(profs.loc[site, "max_depth"])
+            if limit is not None and d >= limit:
+                continue
+            hit = route(site, key, rules)
+            if (site, key) not in seed_keys and (hit is None or not bool(hit["follow"])):
+                continue
+            for dst in edges.get((site, key), ()):
+                if (site, dst) not in depth:
+                    depth[(site, dst)] = d + 1
+                    nxt.add((site, dst))
+        frontier = nxt
+        d += 1
+    return depth
