@@ -59,9 +59,11 @@ def scan_nodes(html: Column, url: Column, body_class: Column, time_class: Column
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the cluster's cores when the input arrives in
-    fewer partitions (e.g. one large row group), so the Python scan runs in
-    parallel.  Inputs already split into enough partitions pass unchanged and
-    no shuffle is added."""
+    fewer partitions than there are cores (e.g. one file of one row group), so
+    the Python scan runs in parallel.  Inputs already split into enough
+    partitions, as any large input is, pass unchanged and no shuffle is added;
+    the shuffle therefore only ever moves an input smaller than about
+    cores x ``spark.sql.files.maxPartitionBytes``."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores * 2)

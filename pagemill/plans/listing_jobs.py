@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagemill import session as sess
 from pagemill.operators import listings as ls
 from pagemill.plans import ingest as ing
-from pagemill.plans.pages import page_fields
+from pagemill.plans.pages import stored_fields
 from pagemill.sources import sinks
 from pagemill.sources.tables import Tables
 
@@ -54,7 +54,7 @@ def listing_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -
     t = Tables(spark, root)
     out = out_dir or sess.new_run_dir(spark, "listing")
     ls.empty_listing_pages(t.listings, t.site_profiles).write.mode("overwrite").parquet(f"{out}/empty_listings")
-    fields = page_fields(t)
+    fields = stored_fields(t)
     cands = ing.candidate_flags(t, fields).where(F.col("candidate"))
     outc = ing.outcomes(cands, ing.read_history(t.known_titles))
     listing_sites = t.site_profiles.where(F.col("listing_template").isNotNull()).select("site")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pagemill.operators.classify import with_category
 from pagemill.operators.fields import extract_fields
-from pagemill.operators.nodes import select_nodes
+from pagemill.operators.nodes import select_nodes, spread
 from pagemill.sources.captures import admitted, effective_html, effective_status
 from pagemill.sources.tables import Tables
 
@@ -44,6 +44,8 @@ def page_fields(t: Tables, run_ts: datetime = RUN_TS) -> DataFrame:
     empty fields; ``has_html`` tells them apart.
     """
     caps = t.captures.select("page_id", "site", "url", "status", "timed_out", "fetched_at", "html")
+    # Spread a small input over the cores before the profile columns are added.
+    caps = spread(caps)
     prof = t.site_profiles
     df = caps.join(prof, "site")
     df = df.withColumn("_html", effective_html(F.col("html"), F.col("timed_out")))
@@ -65,6 +67,19 @@ def page_fields(t: Tables, run_ts: datetime = RUN_TS) -> DataFrame:
     return df.select(*cols).dropDuplicates(["page_id"])
 
 
+def stored_fields(t: Tables, run_ts: datetime = RUN_TS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``page_fields`` written once to the shared checkpoint folder.
+
+    The raw node arrays (``body_nodes``, ``links``) are left out unless named
+    in ``keep``, so what is written holds extracted text only.  Jobs that use
+    the fields in several branches start from this table.
+    """
+    from pagemill.session import materialize
+
+    drop = [c for c in ("body_nodes", "links") if c not in keep]
+    return materialize(page_fields(t, run_ts).drop(*drop))
+
+
 def with_html(fields: DataFrame) -> DataFrame:
     """Rows of pages that have a non-empty body."""
     return fields.where(F.col("has_html"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagemill import session as sess
 from pagemill.operators.images import chosen_fetches, image_key as image_key_col, write_images as store_images
 from pagemill.plans import ingest as ing
-from pagemill.plans.pages import RUN_TS, page_fields, with_html
+from pagemill.plans.pages import RUN_TS, page_fields, stored_fields, with_html
 from pagemill.sources import sinks
 from pagemill.sources.tables import Tables
 
@@ -35,7 +35,7 @@ SELECT DISTINCT final_url, '20240206/' || md5(final_url) || '.jpg' AS image_key
 
 def _run(spark: SparkSession, root: str, run_ts: datetime = RUN_TS):
     t = Tables(spark, root)
-    fields = page_fields(t, run_ts)
+    fields = stored_fields(t, run_ts)
     cands = ing.candidate_flags(t, fields).where(F.col("candidate"))
     outc = ing.outcomes(cands, ing.read_history(t.known_titles))
     return t, fields, outc
@@ -201,7 +201,7 @@ def attach_images(spark: SparkSession, root: str) -> DataFrame:
 def image_copy_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Pair copy-mode articles with their image fetch and store usable bytes once per key."""
     t = Tables(spark, root)
-    rows = ing.image_sources(t, page_fields(t)).where(F.col("html_not_null"))
+    rows = ing.image_sources(t, stored_fields(t)).where(F.col("html_not_null"))
     out = out_dir or sess.new_run_dir(spark, "images")
     bodies = chosen_fetches(t.image_fetches, with_body=True).select("request_url", "body")
     usable = rows.where(F.col("usable")).select("img_src", "image_key").distinct()
@@ -244,7 +244,7 @@ def _article_rows(t: Tables, fields: DataFrame, outc: DataFrame) -> DataFrame:
 
 def render_image_tag(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    fields = page_fields(t)
+    fields = stored_fields(t)
     cms = with_html(fields).where(F.col("layout") == "cms")
     return ing.with_thumbid(cms, ing.image_sources(t, fields)).select("page_id", "thumbid")
 

@@ -44,6 +44,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where a job reads one expensive intermediate (the scanned pages) in
+    several branches, e.g. an aggregate joined back to its own input: without
+    it every branch would run the HTML scan again.  A reliable checkpoint also
+    cuts the lineage, so a lost executor never forces the scan to re-run.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pagemill import session as sess
 from pagemill.plans import ingest as ing
-from pagemill.plans.pages import RUN_TS, page_fields
+from pagemill.plans.pages import RUN_TS, stored_fields
 from pagemill.sources import sinks
 from pagemill.sources.tables import SCHEMAS, Tables
 
@@ -55,7 +55,7 @@ def _process_batch(
         # A page already decided by an earlier batch (a repeat row in a later file) is not decided twice.
         caps = caps.join(seen.select("page_id"), "page_id", "left_anti")
     bt = t.with_table(captures=caps)
-    fields = page_fields(bt, run_ts)
+    fields = stored_fields(bt, run_ts)
     rows = ing.candidate_flags(bt, fields).where(F.col("candidate")) if articles_only else fields
     history = ing.read_history(t.known_titles)
     if prior is not None:
