@@ -91,17 +91,15 @@ def number_inserts(spark: SparkSession, root: str) -> DataFrame:
     site holding most rows is spread over many tasks.  Each task numbers its
     rows per site; per-(site, partition) counts form a table of at most
     partitions x sites rows whose running sums give each partition's offset.
-    The partition assignment is checkpointed first so both uses see the same
-    rows in the same partitions.
+    The partition assignment is written once first, so both uses see the
+    same partition number for every row.
     """
     ins = inserted(spark, root).select("page_id", "site", "fetched_at")
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    sess.shared_dir(spark)
     order = ["fetched_at", "page_id"]
-    parted = (
-        ins.repartitionByRange(n, "site", *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    parted = sess.materialize(
+        ins.repartitionByRange(n, "site", *order).withColumn("_part", F.spark_partition_id()),
+        "numbered",
     )
     local = parted.withColumn(
         "_local", F.row_number().over(Window.partitionBy("site", "_part").orderBy(*order))
@@ -207,8 +205,7 @@ def image_copy_job(spark: SparkSession, root: str, out_dir: str | None = None) -
     usable = rows.where(F.col("usable")).select("img_src", "image_key").distinct()
     to_store = usable.join(bodies, usable["img_src"] == bodies["request_url"]).select("image_key", "body")
     stored = store_images(to_store, out).select("image_key", F.col("stored").alias("_stored"))
-    sess.shared_dir(spark)
-    stored = stored.checkpoint(eager=True)
+    stored = sess.materialize(stored, "stored-images")
     res = rows.join(stored, "image_key", "left")
     return res.select(
         "page_id", "img_src", "image_key", "image_src",

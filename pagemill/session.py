@@ -44,16 +44,21 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and continue from there.
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as Parquet below the shared checkpoint folder and
+    continue from what was written.
 
     Used where a job reads one expensive intermediate (the scanned pages) in
     several branches, e.g. an aggregate joined back to its own input: without
-    it every branch would run the HTML scan again.  A reliable checkpoint also
-    cuts the lineage, so a lost executor never forces the scan to re-run.
+    it every branch would run the HTML scan again.  The written table cuts the
+    lineage, so a lost executor never forces the scan to re-run, and later
+    reads prune columns.  (An eager ``Dataset.checkpoint`` would compute the
+    plan twice, once to count and once to write.)
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
