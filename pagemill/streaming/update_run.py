@@ -5,6 +5,10 @@ Captures are read with Structured Streaming's file source and processed with
 processed, then the query stops.  Progress (which files were read) lives in
 the query's checkpoint, so a stopped run resumes where it left off.
 
+Repeated captures of one page_id are dropped by the stream itself
+(``dropDuplicates`` keeps the page_ids it has passed on in its state store,
+with no watermark), so each page is decided in exactly one micro-batch.
+
 Each micro-batch writes its results to folders named by its batch id, in
 overwrite mode, and reads as history only the folders of *earlier* batches.
 A batch replayed after a failure therefore replaces its own output instead
@@ -46,15 +50,12 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
 def _process_batch(
     batch: DataFrame, batch_id: int, t: Tables, out_dir: str, run_ts: datetime, articles_only: bool
 ) -> None:
+    """Decide one micro-batch of captures (already free of page_ids seen in
+    earlier batches) and write its outcomes, accepted rows and summary."""
     spark = batch.sparkSession
     out_acc, out_outc = f"{out_dir}/{ACCEPTED}", f"{out_dir}/{OUTCOMES}"
-    seen = _earlier(spark, out_outc, batch_id)
     prior = _earlier(spark, out_acc, batch_id)
-    caps = batch
-    if seen is not None:
-        # A page already decided by an earlier batch (a repeat row in a later file) is not decided twice.
-        caps = caps.join(seen.select("page_id"), "page_id", "left_anti")
-    bt = t.with_table(captures=caps)
+    bt = t.with_table(captures=batch)
     fields = stored_fields(bt, run_ts)
     rows = ing.candidate_flags(bt, fields).where(F.col("candidate")) if articles_only else fields
     history = ing.read_history(t.known_titles)
@@ -68,24 +69,39 @@ def _process_batch(
     written = spark.read.parquet(f"{out_outc}/batch_id={batch_id}")
     accepted = written.where(F.col("outcome") == "inserted").drop("outcome", "valid")
     accepted.write.mode("overwrite").parquet(f"{out_acc}/batch_id={batch_id}")
-    _write_summary(spark, t, out_dir)
+    _write_summary(spark, t, out_dir, batch_id, written)
+
+
+COUNTS = ["inserted", "duplicate", "invalid"]
 
 
-def _write_summary(spark: SparkSession, t: Tables, out_dir: str) -> None:
-    """Complete per-site counts over every batch so far, as a new committed version."""
-    outc = spark.read.parquet(f"{out_dir}/{OUTCOMES}")
-    counts = outc.groupBy("site").agg(
-        F.count_if(F.col("outcome") == "inserted").alias("inserted"),
-        F.count_if(F.col("outcome") == "duplicate").alias("duplicate"),
-        F.count_if(F.col("outcome") == "invalid").alias("invalid"),
+def _write_summary(spark: SparkSession, t: Tables, out_dir: str, batch_id: int, batch_outcomes: DataFrame) -> None:
+    """Per-site totals after this batch: the totals after the previous batch
+    plus this batch's counts, written to the folder of this batch id.
+
+    Each batch costs work proportional to its own size and the number of
+    sites, never to the stream so far; a replayed batch rebuilds its folder
+    from the same previous totals, so nothing is counted twice.
+    """
+    path = f"{out_dir}/{SUMMARY}"
+    counts = batch_outcomes.groupBy("site").agg(
+        *[F.count_if(F.col("outcome") == c).alias(c) for c in COUNTS]
     )
     sites = t.site_profiles.select("site").distinct()
-    summary = (
-        sites.join(counts, "site", "left")
-        .na.fill(0, ["inserted", "duplicate", "invalid"])
-        .withColumn("total", F.col("inserted") + F.col("duplicate") + F.col("invalid"))
-    )
-    sinks.write_version(summary, f"{out_dir}/{SUMMARY}")
+    now = sites.join(counts, "site", "left")
+    before = _earlier(spark, path, batch_id)
+    if before is not None:
+        last = before.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            prev = before.where(F.col("batch_id") == last).select(
+                "site", *[F.col(c).alias(f"_prev_{c}") for c in COUNTS]
+            )
+            now = now.join(prev, "site", "left").select(
+                "site",
+                *[(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_prev_{c}"), F.lit(0))).alias(c) for c in COUNTS],
+            )
+    summary = now.na.fill(0, COUNTS).withColumn("total", F.col("inserted") + F.col("duplicate") + F.col("invalid"))
+    summary.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def run_update(
@@ -111,7 +127,10 @@ def run_update(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source)
+    # Captures rows equal in page_id are copies: the stream keeps every page_id
+    # it has passed on in its state store (no watermark, so never forgotten),
+    # and a copy arriving in a later file is never decided twice.
+    stream = reader.parquet(source).dropDuplicates(["page_id"])
     query = (
         stream.writeStream.foreachBatch(
             lambda df, bid: _process_batch(df, bid, t, out_dir, run_ts, articles_only)
@@ -128,7 +147,10 @@ def accepted_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_latest(spark, f"{out_dir}/{SUMMARY}")
+    """Per-site totals after the last committed batch."""
+    df = spark.read.parquet(f"{out_dir}/{SUMMARY}")
+    last = df.agg(F.max("batch_id")).first()[0]
+    return df.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def _stream_captures(spark: SparkSession, root: str, label: str, articles_only: bool) -> str:
