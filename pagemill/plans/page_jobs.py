@@ -64,7 +64,8 @@ def quarantine_captures(spark: SparkSession, root: str, out_dir: str | None = No
 
     Both parts are written as separate tables below ``out_dir`` (a fresh
     folder under the checkpoint root when not given) and the result is read
-    back from them.
+    back from them.  The tables hold capture metadata and the reason, never
+    the page bodies.
     """
     t = Tables(spark, root)
     out = out_dir or sess.new_run_dir(spark, "quarantine")

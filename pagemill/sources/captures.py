@@ -60,9 +60,17 @@ def quarantine_captures(captures: DataFrame, site_profiles: DataFrame) -> DataFr
     page_id is the row with the smallest row id; the minimum is found with an
     aggregate (partial per task, so a page_id copied very many times costs one
     row per task) and joined back, which AQE splits if one page_id is hot.
+    Page bodies never move: whether a body is missing is computed in the scan
+    and only capture metadata crosses the shuffle.  The result names each row
+    by its metadata (``html_chars`` instead of the body); the capture store
+    keeps the bodies.
     """
     sites = site_profiles.select("site").distinct().withColumn("_profiled", F.lit(True))
-    rows = captures.withColumn("_rid", F.monotonically_increasing_id())
+    rows = captures.select(
+        "page_id", "site", "url", "status", "timed_out", "fetched_at",
+        F.length("html").cast("bigint").alias("html_chars"),
+        F.monotonically_increasing_id().alias("_rid"),
+    )
     first = rows.groupBy("page_id").agg(F.min("_rid").alias("_first"))
     df = rows.join(first, "page_id").join(sites, "site", "left")
     status = effective_status(F.col("status"), F.col("timed_out"))
@@ -71,11 +79,11 @@ def quarantine_captures(captures: DataFrame, site_profiles: DataFrame) -> DataFr
     reason = (
         F.when(F.col("_rid") != F.col("_first"), F.lit("repeat"))
         .when(F.col("_profiled").isNull(), F.lit("unknown_site"))
-        .when(F.col("html").isNull() | (F.col("html") == ""), F.lit("no_body"))
+        .when(F.coalesce(F.col("html_chars"), F.lit(0)) == 0, F.lit("no_body"))
         .when(~good_url, F.lit("bad_url"))
         .when(~admitted(status), F.lit("status_dropped"))
     )
     return df.select(
-        "page_id", "site", "url", "status", "timed_out", "fetched_at", "html",
+        "page_id", "site", "url", "status", "timed_out", "fetched_at", "html_chars",
         reason.alias("reason"), reason.isNotNull().alias("quarantined"),
     )
