@@ -95,13 +95,16 @@ def outcomes(cands: DataFrame, history: DataFrame) -> DataFrame:
     df = mark_known(cands, history)
     fresh = df.where(F.col("valid") & ~F.col("known")).select("page_id", "site", "target_table", "title", "fetched_at")
     firsts = first_arrivals(fresh)
-    df = df.join(firsts.select("page_id", F.lit(True).alias("won")), "page_id", "left")
-    # Every row also learns its title's winning site (for cross-site counts).
+    # One join on the title key tells every row whether it won and which site
+    # won its title (for cross-site counts); both sides are already
+    # partitioned on that key by the history join and the aggregate.
     df = df.join(
-        firsts.select("target_table", "title", F.col("site").alias("title_winner_site")),
+        firsts.select(
+            "target_table", "title", F.col("page_id").alias("_winner"), F.col("site").alias("title_winner_site")
+        ),
         ["target_table", "title"], "left",
     )
-    df = df.withColumn("won", F.coalesce(F.col("won"), F.lit(False)))
+    df = df.withColumn("won", F.coalesce(F.col("page_id") == F.col("_winner"), F.lit(False))).drop("_winner")
     return df.withColumn(
         "outcome",
         F.when(~F.col("valid"), F.lit("invalid"))
