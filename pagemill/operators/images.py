@@ -25,8 +25,10 @@ def image_key(final_url: Column, run_ts: datetime, test_mode: bool = False) -> C
     return F.concat(F.lit(folder + "/"), F.md5(final_url), F.lit(".jpg"))
 
 
-def chosen_fetches(image_fetches: DataFrame, with_body: bool = False) -> DataFrame:
-    """One fetch per request URL: latest fetched_at, then larger status, then larger final_url.
+def chosen_fetches(image_fetches: DataFrame) -> DataFrame:
+    """One fetch per request URL: latest fetched_at, then larger status, then
+    larger final_url, then one with a body.  Metadata only: image bytes are
+    never part of this aggregate.
 
     A max over a struct is a partial aggregate, so an image URL fetched very
     often is reduced inside each task before the shuffle.
@@ -35,8 +37,6 @@ def chosen_fetches(image_fetches: DataFrame, with_body: bool = False) -> DataFra
         "fetched_at", "status", "final_url",
         F.col("body").isNotNull().alias("has_body"),
     ]
-    if with_body:
-        fields.append("body")
     return (
         image_fetches.groupBy("request_url")
         .agg(F.max(F.struct(*fields)).alias("f"))
@@ -44,6 +44,29 @@ def chosen_fetches(image_fetches: DataFrame, with_body: bool = False) -> DataFra
     )
 
 
+def image_bodies(keys: DataFrame, image_fetches: DataFrame) -> DataFrame:
+    """(image_key, body), one row per key of ``keys`` (``img_src``, ``image_key``).
+
+    The body is that of the chosen fetch of a request URL mapped to the key.
+    Fetches are chosen and one per key is picked on metadata alone; only then
+    are the bytes of those picked rows read, so images no article needs never
+    move.  Exact repeated fetch rows collapse in a partial aggregate before
+    the bytes are shuffled.
+    """
+    chosen = chosen_fetches(image_fetches)
+    wanted = keys.join(chosen, keys["img_src"] == chosen["request_url"]).select(
+        "image_key", "request_url", "fetched_at", "status", "final_url"
+    )
+    pick = (
+        wanted.groupBy("image_key")
+        .agg(F.min(F.struct("request_url", "fetched_at", "status", "final_url")).alias("p"))
+        .select("image_key", "p.*")
+    )
+    match = ["request_url", "fetched_at", "status", "final_url"]
+    rows = image_fetches.select(*match, "body").join(pick, match)
+    return rows.groupBy("image_key").agg(F.max("body").alias("body"))
+
+
 def attach_images(pages: DataFrame, fetches: DataFrame, run_ts: datetime) -> DataFrame:
     """Pair pages of copy-mode sites (``img_src``, ``image_error_status``,
     ``default_image``) with their chosen fetch.
@@ -112,12 +135,12 @@ def _store_batches(root: str):
 
 
 def write_images(images: DataFrame, root: str) -> DataFrame:
-    """Store each (image_key, body) once as a loose file ``root/<image_key>``.
+    """Store each (image_key, body) as a loose file ``root/<image_key>``;
+    ``images`` holds one row per key (see ``image_bodies``).
 
     Files are written to a temporary name and renamed, then read back and
     compared byte for byte; a task retried after a lost executor rewrites the
     same bytes to the same key, so the job is idempotent.  ``root`` is any
     Arrow filesystem URI visible to all executors.
     """
-    one_per_key = images.groupBy("image_key").agg(F.first("body").alias("body"))
-    return one_per_key.mapInPandas(_store_batches(root), "image_key string, bytes bigint, stored boolean")
+    return images.mapInPandas(_store_batches(root), "image_key string, bytes bigint, stored boolean")

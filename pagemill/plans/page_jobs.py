@@ -194,7 +194,8 @@ def recapture_changes(spark: SparkSession, root: str) -> DataFrame:
     g = f.groupBy("url_key").agg(
         F.count("*").alias("versions"),
         F.countDistinct("title").alias("titles"),
-        F.countDistinct("content").alias("bodies"),
+        # A digest stands for the body, so long texts are not shuffled to be compared.
+        F.countDistinct(F.sha2("content", 256)).alias("bodies"),
     )
     return g.where(F.col("versions") >= 2).withColumn(
         "changed", (F.col("titles") > 1) | (F.col("bodies") > 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill import session as sess
-from pagemill.operators.images import chosen_fetches, image_key as image_key_col, write_images as store_images
+from pagemill.operators.images import image_bodies, image_key as image_key_col, write_images as store_images
 from pagemill.plans import ingest as ing
 from pagemill.plans.pages import RUN_TS, page_fields, stored_fields, with_html
 from pagemill.sources import sinks
@@ -201,10 +201,10 @@ def image_copy_job(spark: SparkSession, root: str, out_dir: str | None = None) -
     t = Tables(spark, root)
     rows = ing.image_sources(t, stored_fields(t)).where(F.col("html_not_null"))
     out = out_dir or sess.new_run_dir(spark, "images")
-    bodies = chosen_fetches(t.image_fetches, with_body=True).select("request_url", "body")
     usable = rows.where(F.col("usable")).select("img_src", "image_key").distinct()
-    to_store = usable.join(bodies, usable["img_src"] == bodies["request_url"]).select("image_key", "body")
-    stored = store_images(to_store, out).select("image_key", F.col("stored").alias("_stored"))
+    stored = store_images(image_bodies(usable, t.image_fetches), out).select(
+        "image_key", F.col("stored").alias("_stored")
+    )
     stored = sess.materialize(stored, "stored-images")
     res = rows.join(stored, "image_key", "left")
     return res.select(
@@ -217,10 +217,8 @@ def write_images(spark: SparkSession, root: str, out_dir: str | None = None) ->
     t = Tables(spark, root)
     rows = ing.image_sources(t, page_fields(t)).where(F.col("html_not_null") & F.col("usable"))
     out = out_dir or sess.new_run_dir(spark, "images")
-    bodies = chosen_fetches(t.image_fetches, with_body=True).select("request_url", "body")
     keys = rows.select("img_src", "image_key").distinct()
-    to_store = keys.join(bodies, keys["img_src"] == bodies["request_url"]).select("image_key", "body")
-    return store_images(to_store, out)
+    return store_images(image_bodies(keys, t.image_fetches), out)
 
 
 def broken_images(spark: SparkSession, root: str) -> DataFrame:
@@ -301,10 +299,10 @@ def run_ingest(spark: SparkSession, root: str, out_dir: str, run_ts: datetime =
     sinks.append_new(ing.to_cms_rows(rows, run_ts), paths["cms"], ["target_table", "title"], "target_table")
     sinks.append_new(ing.to_plain_rows(rows, run_ts), paths["plain"], ["target_table", "title"], "target_table")
 
-    bodies = chosen_fetches(t.image_fetches, with_body=True).select("request_url", "body")
     keys = imgs.join(ins_ids, "page_id").where(F.col("usable")).select("img_src", "image_key").distinct()
-    to_store = keys.join(bodies, keys["img_src"] == bodies["request_url"]).select("image_key", "body")
-    store_images(to_store, paths["images"]).write.mode("append").parquet(f"{out_dir}/image_report")
+    store_images(image_bodies(keys, t.image_fetches), paths["images"]).write.mode("append").parquet(
+        f"{out_dir}/image_report"
+    )
 
     new_titles = outcomes_back.where(F.col("outcome") == "inserted").select("target_table", "title")
     sinks.write_version(history.unionByName(new_titles).distinct(), paths["history"])
