@@ -66,12 +66,26 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ship_package(spark: SparkSession, workdir: str) -> str:
+def ship_package(spark: SparkSession, workdir: str | None = None) -> str | None:
     """Zip this package into ``workdir`` and add it to the session's Python files,
-    so executors import the same code as the driver (like ``--py-files``)."""
+    so executors import the same code as the driver (like ``--py-files``).
+
+    Without ``workdir`` the zip goes to a fresh folder below the shared
+    checkpoint folder when that is a local path (a single-machine session);
+    on a cluster with remote storage the package is expected to be deployed
+    with the job (``--py-files``) and nothing is done.
+    """
     import os
     import zipfile
 
+    if workdir is None:
+        root = shared_dir(spark)
+        if root.startswith("file:"):
+            root = root[len("file:"):]
+        if "://" in root or root.startswith(("hdfs:", "s3", "gs:", "abfs")):
+            return None
+        workdir = f"{root}/package-{uuid.uuid4().hex[:8]}"
+        os.makedirs(workdir, exist_ok=True)
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(workdir, "pagemill.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
