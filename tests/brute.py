@@ -119,13 +119,15 @@ def fields(row: dict, prof: dict, rules: pd.DataFrame) -> dict:
         "now_dash": RUN_TS.strftime("%Y-%m-%d %H:%M:%S"),
         "now_dot": RUN_TS.strftime("%Y.%m.%d %H:%M:%S"),
     }[prof["time_fallback"]]
+    from_page = False
     if src is None:
         release = fb
     else:
         c = strip(src.replace("\n", ""))
         if prof["time_cut"] is not None:
             c = c[: prof["time_cut"]]
-        release = fb if prof["time_fallback"] == "yesterday" and len(c) < 8 else c
+        from_page = not (prof["time_fallback"] == "yesterday" and len(c) < 8)
+        release = c if from_page else fb
 
     crumbs = [strip(c) for c in (n["crumbs"] or [])]
     mode = prof["category_mode"]
@@ -145,7 +147,9 @@ def fields(row: dict, prof: dict, rules: pd.DataFrame) -> dict:
     valid = len(title) >= 1 and len(content) >= (prof["min_content"] or 0) and category != ""
     return dict(title=title, keyword=keyword, description=description, img_src=img, content=content,
                 author=author, release_time=release, category=category, valid=valid,
-                has_html=len(html) > 0, links=n["hrefs"])
+                has_html=len(html) > 0, links=n["hrefs"], time_from_page=from_page,
+                body_nodes=n["body_nodes"], house=prof["house_author"], mode=mode,
+                rule_set=prof["rule_set"])
 
 
 def page_table(tables: dict[str, pd.DataFrame]) -> pd.DataFrame:
@@ -199,7 +203,8 @@ def listed_urls(tables) -> set[tuple[str, str]]:
     return out
 
 
-def inserted(tables, pages: pd.DataFrame) -> pd.DataFrame:
+def candidates(tables, pages: pd.DataFrame) -> pd.DataFrame:
+    """Pages handed to the article flow, with ``known`` (title already stored)."""
     rules = tables["url_rules"]
     ruled = set(rules.site)
     listed = listed_urls(tables)
@@ -212,9 +217,15 @@ def inserted(tables, pages: pd.DataFrame) -> pd.DataFrame:
             return hit is not None and bool(hit["is_article"])
         return (r["site"], r["url"]) in listed
 
-    cands = pages[pages.apply(is_cand, axis=1)]
+    cands = pages[pages.apply(is_cand, axis=1)].copy()
     known = set(zip(tables["known_titles"].target_table, tables["known_titles"].title))
-    fresh = cands[cands.valid & ~cands.apply(lambda r: (r["target_table"], r["title"]) in known, axis=1)]
+    cands["known"] = cands.apply(lambda r: (r["target_table"], r["title"]) in known, axis=1)
+    return cands
+
+
+def inserted(tables, pages: pd.DataFrame) -> pd.DataFrame:
+    cands = candidates(tables, pages)
+    fresh = cands[cands.valid & ~cands.known]
     fresh = fresh.sort_values(["fetched_at", "page_id"])
     return fresh.drop_duplicates(["target_table", "title"], keep="first")
 
