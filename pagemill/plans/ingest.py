@@ -23,6 +23,21 @@ from pagemill.plans.pages import RUN_TS, page_fields
 from pagemill.sources.tables import Tables
 
 
+def collated(df: DataFrame, collation: str | None) -> DataFrame:
+    """``df`` with ``title`` compared under ``collation`` (exact when None).
+
+    A collation such as ``UNICODE_CI_AI_RTRIM`` makes the stored-title check
+    and the first-arrival dedup blind to case, accents and trailing spaces,
+    the way many database columns compare titles; joins and aggregates on the
+    collated column need no other change.
+    """
+    return df if collation is None else df.withColumn("title", F.collate("title", collation))
+
+
+def uncollated(df: DataFrame, collation: str | None) -> DataFrame:
+    return df if collation is None else df.withColumn("title", F.collate("title", "UTF8_BINARY"))
+
+
 def read_history(known_titles: DataFrame) -> DataFrame:
     """Distinct (target_table, title) already stored; exact comparison."""
     return (
@@ -43,25 +58,33 @@ def mark_known(rows: DataFrame, history: DataFrame) -> DataFrame:
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Per (target_table, title): the earliest fetched_at, then smallest page_id.
 
-    Returns (target_table, title, page_id, fetched_at, site, rows).
+    Returns (target_table, title, page_id, fetched_at, site, own_title, rows);
+    ``own_title`` is the winner's title as written, which differs from the
+    group's ``title`` only under a case- or accent-blind collation.
     """
     return (
         rows.groupBy("target_table", "title")
-        .agg(F.min(F.struct("fetched_at", "page_id", "site")).alias("w"), F.count("*").alias("rows"))
-        .select("target_table", "title", "w.page_id", "w.fetched_at", "w.site", "rows")
+        .agg(
+            F.min(F.struct("fetched_at", "page_id", "site", F.col("title").alias("own_title"))).alias("w"),
+            F.count("*").alias("rows"),
+        )
+        .select("target_table", "title", "w.page_id", "w.fetched_at", "w.site", "w.own_title", "rows")
     )
 
 
-def drop_known_titles(fields: DataFrame, history: DataFrame) -> DataFrame:
+def drop_known_titles(fields: DataFrame, history: DataFrame, collation: str | None = None) -> DataFrame:
     valid = fields.where(F.col("valid")).select("page_id", "site", "target_table", "title", "fetched_at")
-    return valid.join(history, ["target_table", "title"], "left_anti")
+    kept = collated(valid, collation).join(collated(history, collation), ["target_table", "title"], "left_anti")
+    return uncollated(kept, collation)
 
 
-def dedup_titles(fields: DataFrame, history: DataFrame) -> DataFrame:
-    fresh = drop_known_titles(fields, history)
-    return first_arrivals(fresh).select(
-        "target_table", "title", "page_id", (F.col("rows") - 1).alias("dupes")
+def dedup_titles(fields: DataFrame, history: DataFrame, collation: str | None = None) -> DataFrame:
+    """One row per title: the first arrival; ``title`` is the winner's own title."""
+    fresh = collated(drop_known_titles(fields, history, collation), collation)
+    firsts = first_arrivals(fresh).select(
+        "target_table", F.col("own_title").alias("title"), "page_id", (F.col("rows") - 1).alias("dupes")
     )
+    return uncollated(firsts, collation)
 
 
 def candidate_flags(t: Tables, fields: DataFrame) -> DataFrame:
@@ -90,9 +113,12 @@ def candidates(t: Tables, run_ts: datetime = RUN_TS) -> DataFrame:
     return candidate_flags(t, page_fields(t, run_ts)).where(F.col("candidate"))
 
 
-def outcomes(cands: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``known``, ``won`` and ``outcome`` (invalid, duplicate, inserted)."""
-    df = mark_known(cands, history)
+def outcomes(cands: DataFrame, history: DataFrame, collation: str | None = None) -> DataFrame:
+    """Add ``known``, ``won`` and ``outcome`` (invalid, duplicate, inserted).
+
+    Titles compare exactly unless a ``collation`` is given.
+    """
+    df = mark_known(collated(cands, collation), collated(history, collation))
     fresh = df.where(F.col("valid") & ~F.col("known")).select("page_id", "site", "target_table", "title", "fetched_at")
     firsts = first_arrivals(fresh)
     # One join on the title key tells every row whether it won and which site
@@ -105,6 +131,7 @@ def outcomes(cands: DataFrame, history: DataFrame) -> DataFrame:
         ["target_table", "title"], "left",
     )
     df = df.withColumn("won", F.coalesce(F.col("page_id") == F.col("_winner"), F.lit(False))).drop("_winner")
+    df = uncollated(df, collation)
     return df.withColumn(
         "outcome",
         F.when(~F.col("valid"), F.lit("invalid"))

@@ -254,7 +254,9 @@ def to_plain_rows(spark: SparkSession, root: str) -> DataFrame:
     return ing.to_plain_rows(_article_rows(t, fields, outc)).select(*ing.PLAIN_COLUMNS)
 
 
-def run_ingest(spark: SparkSession, root: str, out_dir: str, run_ts: datetime = RUN_TS) -> dict[str, str]:
+def run_ingest(
+    spark: SparkSession, root: str, out_dir: str, run_ts: datetime = RUN_TS, collation: str | None = None
+) -> dict[str, str]:
     """The whole batch run, written below ``out_dir``.
 
     Steps: candidate pages with all fields are written once (cutting the
@@ -262,7 +264,9 @@ def run_ingest(spark: SparkSession, root: str, out_dir: str, run_ts: datetime =
     are appended per target table in the CMS and plain roots (append-if-new
     on (target_table, title)); usable images are stored once per key; the
     inserted titles are added to a new committed version of the title
-    history, which a rerun reads, so a second run inserts nothing.
+    history, which a rerun reads, so a second run inserts nothing.  Titles
+    compare exactly unless a ``collation`` (e.g. ``UNICODE_CI_AI_RTRIM``) is
+    given.
     """
     t = Tables(spark, root)
     paths = {
@@ -283,7 +287,7 @@ def run_ingest(spark: SparkSession, root: str, out_dir: str, run_ts: datetime =
     cands.write.mode("overwrite").parquet(paths["work"])
     cands = spark.read.parquet(paths["work"])
 
-    outc = ing.outcomes(cands, history)
+    outc = ing.outcomes(cands, history, collation)
     imgs = ing.image_sources(t, cands)
     report = outc.join(imgs.select("page_id", F.col("usable").alias("image_ok")), "page_id", "left").select(
         "page_id", "site", "target_table", "title", "url", "category", "outcome", "status",

@@ -122,3 +122,21 @@ def test_image_copy_round_trip(spark):
         with fs.open_input_stream(f"{base}/{r.image_key}") as f:
             data = f.read()
         assert data == bytes(body_of[r.img_src])
+
+
+def test_optional_collation_blocks_case_and_trailing_space_variants(spark):
+    t0 = datetime(2024, 1, 1, 10)
+    fields = _rows(spark, [
+        (1, "a", "T", "Café news", t0, True),
+        (2, "a", "T", "cafe NEWS ", t0, True),
+        (3, "a", "T", "Stored ", t0, True),
+        (4, "a", "T", "fresh", t0, True),
+    ])
+    history = spark.createDataFrame([("T", "Stored")], "target_table string, title string")
+    exact = {r.page_id for r in ing.dedup_titles(fields, history).collect()}
+    assert exact == {1, 2, 3, 4}
+    loose = {(r.page_id, r.title) for r in ing.dedup_titles(fields, history, "UNICODE_CI_AI_RTRIM").collect()}
+    assert loose == {(1, "Café news"), (4, "fresh")}
+    cands = fields.withColumn("url", F.lit("u"))
+    out = {r.page_id: r.outcome for r in ing.outcomes(cands, history, "UNICODE_CI_AI_RTRIM").collect()}
+    assert out == {1: "inserted", 2: "duplicate", 3: "duplicate", 4: "inserted"}
