@@ -28,9 +28,10 @@ def remove_newlines(c: Column) -> Column:
     return F.regexp_replace(c, "\n", "")
 
 
-def break_sentences(c: Column) -> Column:
-    """A newline after every full stop, as in ``U.S.`` -> ``U.\\nS.\\n``."""
-    return F.replace(c, F.lit("."), F.lit(".\n"))
+def break_sentences(c: Column, mark: str = ".") -> Column:
+    """A newline after every ``mark`` (a full stop, or ``。`` for CJK text),
+    as in ``U.S.`` -> ``U.\\nS.\\n``."""
+    return F.replace(c, F.lit(mark), F.lit(mark + "\n"))
 
 
 def url_host(url: Column) -> Column:

@@ -8,6 +8,7 @@ fallbacks fire only when a node is absent, so an empty meta stays ''.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -80,12 +81,22 @@ def author_col() -> Column:
     )
 
 
-def extract_fields(scanned: DataFrame, run_ts: datetime) -> DataFrame:
+Cleanup = Callable[[Column], Column]
+
+
+def extract_fields(
+    scanned: DataFrame, run_ts: datetime, cleanups: Mapping[str, Cleanup] | None = None
+) -> DataFrame:
     """Add title, keyword, description, img_src, content, author, release_time.
 
     ``scanned`` is the output of ``select_nodes`` joined to site profiles.
     Also adds ``crumbs`` (trimmed breadcrumb texts), ``content_len``,
     ``title_len`` and ``time_from_page`` (release time came from the page).
+
+    ``cleanups`` maps a field name to a ``Column -> Column`` function applied
+    to the finished value, in order, before lengths, categories and the gate
+    see it; a site-specific clean-up tests ``F.col("site")`` inside it, e.g.
+    swapping a publisher's name for a house name in one site's bodies.
     """
     fb = fallback_times(run_ts)
     df = scanned.withColumn("title", title_col())
@@ -137,6 +148,9 @@ def extract_fields(scanned: DataFrame, run_ts: datetime) -> DataFrame:
     df = df.withColumn("release_time", F.when(use_fallback, fallback).otherwise(F.col("_t_clean")))
     df = df.drop("_t_src", "_t_clean")
 
+    for name, fn in (cleanups or {}).items():
+        df = df.withColumn(name, fn(F.col(name)))
+
     df = df.withColumn("crumbs", F.transform(F.col("nodes.crumbs"), strip_ws))
     df = df.withColumn("content_len", F.length("content"))
     df = df.withColumn("title_len", F.length("title"))

@@ -104,8 +104,18 @@ def attach_images(pages: DataFrame, fetches: DataFrame, run_ts: datetime) -> Dat
     )
 
 
-def render_image_tag(src: Column, keyword: Column) -> Column:
-    """``<img src="SRC" alt="KEYWORD" />`` with the values inserted as they are."""
+def escape_attribute(c: Column) -> Column:
+    """HTML attribute escaping of ``&``, ``"``, ``<`` and ``>``."""
+    for raw, ref in (("&", "&amp;"), ('"', "&quot;"), ("<", "&lt;"), (">", "&gt;")):
+        c = F.replace(c, F.lit(raw), F.lit(ref))
+    return c
+
+
+def render_image_tag(src: Column, keyword: Column, escape: bool = False) -> Column:
+    """``<img src="SRC" alt="KEYWORD" />``.  The values go in as they are, as
+    the article tables expect; ``escape=True`` escapes them as attributes."""
+    if escape:
+        src, keyword = escape_attribute(src), escape_attribute(keyword)
     return F.concat(F.lit('<img src="'), src, F.lit('" alt="'), keyword, F.lit('" />'))
 
 

@@ -87,17 +87,19 @@ def with_route(df: DataFrame, site_col: str, url_col: str, url_rules: DataFrame,
     rules = load_url_rules(url_rules)
     if rules is not None:
         return df.withColumn(out, route_column(F.col(site_col), F.col(url_col), rules))
-    # Large rule tables: join rules by site, test each, keep the lowest rule_no.
-    keyed = df.withColumn("_rid", F.monotonically_increasing_id())
+    # Large rule tables: test each distinct (site, url) against its site's
+    # rules in a join and keep the lowest matching rule_no; the route depends
+    # on site and url only, so it is joined back on them.
     r = url_rules.dropDuplicates(["site", "rule_no"]).withColumnRenamed("site", "_rsite")
+    pairs = df.select(F.col(site_col).alias("_s"), F.col(url_col).alias("_u")).distinct()
     hits = (
-        keyed.select("_rid", F.col(site_col).alias("_s"), F.col(url_col).alias("_u"))
-        .join(r, F.col("_s") == F.col("_rsite"))
-        .where(F.expr("_u rlike allow") & ~F.exists("deny", lambda d: F.col("_u").rlike(d)))
-        .groupBy("_rid")
+        pairs.join(r, F.col("_s") == F.col("_rsite"))
+        .where(F.regexp(F.col("_u"), F.col("allow")) & ~F.exists("deny", lambda d: F.regexp(F.col("_u"), d)))
+        .groupBy("_s", "_u")
         .agg(F.min(F.struct("rule_no", "is_article", "follow")).alias(out))
     )
-    return keyed.join(hits, "_rid", "left").drop("_rid")
+    cond = (df[site_col] == hits["_s"]) & (df[url_col] == hits["_u"])
+    return df.join(hits, cond, "left").drop("_s", "_u")
 
 
 def route_urls(links: DataFrame, url_rules: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ dedup shuffle carries extracted text only.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.operators.classify import with_category
-from pagemill.operators.fields import extract_fields
+from pagemill.operators.fields import Cleanup, extract_fields
 from pagemill.operators.nodes import select_nodes, spread
 from pagemill.sources.captures import admitted, effective_html, effective_status
 from pagemill.sources.tables import Tables
@@ -37,11 +38,12 @@ PROFILE_CARRY = [
 ]
 
 
-def page_fields(t: Tables, run_ts: datetime = RUN_TS) -> DataFrame:
+def page_fields(t: Tables, run_ts: datetime = RUN_TS, cleanups: Mapping[str, Cleanup] | None = None) -> DataFrame:
     """One row per distinct page_id of a profiled site, with every extracted field.
 
     Pages with a missing or empty body (timeouts included) are kept with
-    empty fields; ``has_html`` tells them apart.
+    empty fields; ``has_html`` tells them apart.  ``cleanups`` are extra
+    ``Column -> Column`` functions per field (see ``extract_fields``).
     """
     caps = t.captures.select("page_id", "site", "url", "status", "timed_out", "fetched_at", "html")
     # Spread a small input over the cores before the profile columns are added.
@@ -54,7 +56,7 @@ def page_fields(t: Tables, run_ts: datetime = RUN_TS) -> DataFrame:
     df = df.withColumn("status", effective_status(F.col("status"), F.col("timed_out")))
     df = df.withColumn("admitted", admitted(F.col("status")))
     df = select_nodes(df, "_html")
-    df = extract_fields(df, run_ts)
+    df = extract_fields(df, run_ts, cleanups)
     df = with_category(df, t.category_rules)
     df = df.withColumn(
         "valid",

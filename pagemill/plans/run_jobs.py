@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pagemill import session as sess
 from pagemill.operators.images import image_bodies, image_key as image_key_col, write_images as store_images
+from pagemill.operators.fields import Cleanup
 from pagemill.plans import ingest as ing
 from pagemill.plans.pages import RUN_TS, page_fields, stored_fields, with_html
 from pagemill.sources import sinks
@@ -255,7 +257,12 @@ def to_plain_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ingest(
-    spark: SparkSession, root: str, out_dir: str, run_ts: datetime = RUN_TS, collation: str | None = None
+    spark: SparkSession,
+    root: str,
+    out_dir: str,
+    run_ts: datetime = RUN_TS,
+    collation: str | None = None,
+    cleanups: Mapping[str, Cleanup] | None = None,
 ) -> dict[str, str]:
     """The whole batch run, written below ``out_dir``.
 
@@ -266,7 +273,7 @@ def run_ingest(
     inserted titles are added to a new committed version of the title
     history, which a rerun reads, so a second run inserts nothing.  Titles
     compare exactly unless a ``collation`` (e.g. ``UNICODE_CI_AI_RTRIM``) is
-    given.
+    given; ``cleanups`` add per-field ``Column -> Column`` clean-ups.
     """
     t = Tables(spark, root)
     paths = {
@@ -282,7 +289,7 @@ def run_ingest(
     if prior is not None:
         history = history.unionByName(prior.select("target_table", "title")).distinct()
 
-    fields = page_fields(t, run_ts)
+    fields = page_fields(t, run_ts, cleanups)
     cands = ing.candidate_flags(t, fields).where(F.col("candidate")).drop("route", "links", "body_nodes")
     cands.write.mode("overwrite").parquet(paths["work"])
     cands = spark.read.parquet(paths["work"])

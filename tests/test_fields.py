@@ -53,3 +53,25 @@ def test_fields_are_exercised(both):
     assert e.img_src.notna().sum() > 0
     assert e.category.nunique() > 3
     assert e.valid.sum() > 0 and (~e.valid).sum() > 0
+
+
+def test_category_rule_join_fallback_matches_inline(spark, monkeypatch):
+    from conftest import SF001
+    from pagemill.operators import classify
+
+    t = Tables(spark, SF001)
+    inline = {(r.page_id, r.category) for r in page_fields(t).select("page_id", "category").collect()}
+    monkeypatch.setattr(classify, "MAX_INLINE_TERMS", 0)
+    joined = {(r.page_id, r.category) for r in page_fields(t).select("page_id", "category").collect()}
+    assert joined == inline
+
+
+def test_cleanups_reach_the_gate(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import SF001
+
+    t = Tables(spark, SF001)
+    swap = {"content": lambda c: F.when(F.col("site") == F.lit("no-such-site"), c).otherwise(F.lit(""))}
+    rows = page_fields(t, cleanups=swap).select("content", "content_len", "valid").collect()
+    assert all(r.content == "" and r.content_len == 0 and not r.valid for r in rows)

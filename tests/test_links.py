@@ -90,3 +90,14 @@ def test_drop_seen_urls_matches_pandas(spark):
     expected = {tuple(x) for x in g.itertuples(index=False)}
     got = {tuple(r) for r in link_jobs.drop_seen_urls(spark, SF001).collect()}
     assert got == expected
+
+
+def test_rule_join_fallback_matches_inline_routing(spark, monkeypatch):
+    from pagemill.operators import links as lk
+
+    rules = spark.read.parquet(f"{SF001}/url_rules.parquet")
+    links = link_jobs.filter_domains(spark, SF001).select("page_id", "pos", "site", "dst_url")
+    inline = {tuple(r) for r in lk.route_urls(links, rules).collect()}
+    monkeypatch.setattr(lk, "MAX_INLINE_RULES", 0)
+    joined = {tuple(r) for r in lk.route_urls(links, rules).collect()}
+    assert joined == inline and len(inline) > 0

@@ -96,3 +96,19 @@ def test_fallback_times():
     assert fb["now_dash"] == "2024-02-06 12:00:00"
     assert fb["now_dot"] == "2024.02.06 12:00:00"
     assert tx.epoch_seconds(run_ts) == 1707220800.0
+
+
+def test_break_sentences_with_another_mark(spark):
+    df = spark.createDataFrame([("第一句。第二句。",)], "s string")
+    assert df.select(tx.break_sentences(F.col("s"), "。")).first()[0] == "第一句。\n第二句。\n"
+
+
+def test_image_tag_raw_or_escaped(spark):
+    from pagemill.operators.images import render_image_tag
+
+    df = spark.createDataFrame([('/a.jpg?x=1&y="2"', "A<b>,C")], "src string, kw string")
+    raw, escaped = df.select(
+        render_image_tag(F.col("src"), F.col("kw")), render_image_tag(F.col("src"), F.col("kw"), escape=True)
+    ).first()
+    assert raw == '<img src="/a.jpg?x=1&y="2"" alt="A<b>,C" />'
+    assert escaped == '<img src="/a.jpg?x=1&amp;y=&quot;2&quot;" alt="A&lt;b&gt;,C" />'
