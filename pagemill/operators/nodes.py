@@ -10,6 +10,8 @@ so one plan serves every site profile.
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +38,36 @@ NODES_TYPE = T.StructType(
 ARROW_BATCH_ROWS = 256
 
 
+# A page seen again by the same Python worker (same body, url and selectors,
+# as with repeated captures) reuses its scan: a page copied a huge number of
+# times is parsed about once per worker rather than once per copy.  The key is
+# the content itself, so a hit can only ever return this page's own nodes.
+RECENT_SCANS = 256
+_recent: OrderedDict = OrderedDict()
+
+
+def _scan_one(h, u, bc, tc) -> dict:
+    r = scan_page(h if isinstance(h, str) else None,
+                  bc if isinstance(bc, str) else None,
+                  tc if isinstance(tc, str) else None)
+    r["links"] = resolve_links(u if isinstance(u, str) else None, r.pop("hrefs"))
+    return r
+
+
 def _scan_batch(
     html: pd.Series, url: pd.Series, body_class: pd.Series, time_class: pd.Series
 ) -> pd.DataFrame:
     rows = []
     for h, u, bc, tc in zip(html, url, body_class, time_class):
-        r = scan_page(h if isinstance(h, str) else None,
-                      bc if isinstance(bc, str) else None,
-                      tc if isinstance(tc, str) else None)
-        r["links"] = resolve_links(u if isinstance(u, str) else None, r.pop("hrefs"))
+        key = tuple(v if isinstance(v, str) else None for v in (h, u, bc, tc))
+        r = _recent.get(key)
+        if r is None:
+            r = _scan_one(h, u, bc, tc)
+            _recent[key] = r
+            if len(_recent) > RECENT_SCANS:
+                _recent.popitem(last=False)
+        else:
+            _recent.move_to_end(key)
         rows.append(r)
     return pd.DataFrame(rows, columns=[f.name for f in NODES_TYPE.fields])
 
@@ -82,7 +105,8 @@ def select_nodes(pages: DataFrame, html_col: str = "html") -> DataFrame:
     if int(spark.conf.get(key, "10000")) > ARROW_BATCH_ROWS:
         spark.conf.set(key, str(ARROW_BATCH_ROWS))
     scanned = pages.withColumn(
-        "nodes", scan_nodes(F.col(html_col), F.col("url"), F.col("body_class"), F.col("time_class"))
+        "nodes",
+        scan_nodes(F.col(html_col), F.col("url"), F.col("body_class"), F.col("time_class")),
     )
     return scanned.withColumn(
         "metas", F.map_from_arrays(F.col("nodes.meta_keys"), F.col("nodes.meta_values"))

@@ -121,3 +121,18 @@ def test_links_resolve_against_page_url():
         "https://cdn.example/x",
         "mailto:x@y.example",
     ]
+
+
+def test_repeated_pages_reuse_their_own_scan():
+    import pandas as pd
+
+    from pagemill.operators.nodes import _scan_batch
+
+    a = f'<div class="{BODY}"><p>first</p></div><a href="/x">x</a>'
+    b = f'<div class="{BODY}"><p>second</p></div>'
+    html = pd.Series([a, b, a, None, a])
+    url = pd.Series(["https://s.example/1", "https://s.example/2", "https://s.example/1", "https://s.example/3",
+                     "https://t.example/1"])
+    out = _scan_batch(html, url, pd.Series([BODY] * 5), pd.Series([None] * 5))
+    assert list(out.body_nodes) == [["first"], ["second"], ["first"], [], ["first"]]
+    assert list(out.links) == [["https://s.example/x"], [], ["https://s.example/x"], [], ["https://t.example/x"]]
