@@ -134,12 +134,12 @@ def normalize_url_keys(captures: DataFrame) -> DataFrame:
     )
 
 
-def top_linked_urls(kept_links: DataFrame, k: int = 20, buckets: int = 64) -> DataFrame:
+def top_linked_urls(kept_links: DataFrame, k: int = 20) -> DataFrame:
     """Per site, the k url keys with the most distinct linking pages.
 
-    Ranking runs in two steps so a site holding most links is not sorted in one
-    task: the top k within each (site, hash bucket of the key), then the top k
-    of those few candidates per site.
+    A ``row_number() <= k`` filter over the per-site window lets Spark insert
+    a partial group limit before the shuffle, so each task forwards at most k
+    rows per site and a site holding most links is never sorted in one task.
     """
     from pyspark.sql import Window
 
@@ -150,10 +150,7 @@ def top_linked_urls(kept_links: DataFrame, k: int = 20, buckets: int = 64) -> Da
         .agg(F.count("*").alias("in_links"))
     )
     order = [F.col("in_links").desc(), F.col("url_key").asc()]
-    inl = inl.withColumn("_b", F.pmod(F.xxhash64("url_key"), F.lit(buckets)))
-    local = inl.withColumn("_r", F.row_number().over(Window.partitionBy("site", "_b").orderBy(*order)))
-    cand = local.where(F.col("_r") <= k)
-    ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy("site").orderBy(*order)))
+    ranked = inl.withColumn("rank", F.row_number().over(Window.partitionBy("site").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select("site", "url_key", "in_links", F.col("rank").cast("int"))
 
 
