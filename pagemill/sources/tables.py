@@ -56,30 +56,36 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one input table from ``root`` with its declared schema.
+
+    ``fmt`` is any Spark file source (``parquet``, ``json``, ``orc``, ...);
+    the table lives at ``<root>/<name>.<fmt>`` (a file or a folder of files).
+    Binary columns (image bodies) need a format that carries bytes.
+    """
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(root, name, fmt))
 
 
 class Tables:
-    """The input tables of one run, all below ``root``."""
+    """The input tables of one run, all below ``root`` in one file format."""
 
-    def __init__(self, spark: SparkSession, root: str, **overrides: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", **overrides: DataFrame):
         self.spark = spark
         self.root = root
+        self.fmt = fmt
         self.overrides = overrides
 
     def with_table(self, **overrides: DataFrame) -> "Tables":
         """The same tables with some replaced (e.g. one micro-batch of captures)."""
-        return Tables(self.spark, self.root, **{**self.overrides, **overrides})
+        return Tables(self.spark, self.root, self.fmt, **{**self.overrides, **overrides})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in self.__dict__.get("overrides", {}):
             return self.overrides[name]
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return read_table(self.spark, self.root, name, self.__dict__.get("fmt", "parquet"))
         raise AttributeError(name)

@@ -40,3 +40,19 @@ def test_quarantine_reasons(spark, root, tmp_path_factory):
     got = Counter((r.page_id, r.reason) for r in page_jobs.quarantine_captures(spark, root).collect())
     assert got == expected
     assert sum(got.values()) == len(caps)
+
+
+def test_tables_read_from_json_as_from_parquet(spark, scratch):
+    import uuid
+
+    from conftest import SF0001
+    from pagemill.plans.pages import page_fields
+    from pagemill.sources.tables import Tables
+
+    out = f"{scratch}/json-{uuid.uuid4().hex[:8]}"
+    for name in ("captures", "site_profiles", "category_rules"):
+        spark.read.parquet(f"{SF0001}/{name}.parquet").write.json(f"{out}/{name}.json")
+    cols = ["page_id", "title", "content", "category", "valid"]
+    a = {tuple(r) for r in page_fields(Tables(spark, SF0001)).select(*cols).collect()}
+    b = {tuple(r) for r in page_fields(Tables(spark, out, "json")).select(*cols).collect()}
+    assert a == b and len(a) > 0
