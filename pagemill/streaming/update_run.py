@@ -51,7 +51,8 @@ def _process_batch(
     batch: DataFrame, batch_id: int, t: Tables, out_dir: str, run_ts: datetime, articles_only: bool
 ) -> None:
     """Decide one micro-batch of captures (already free of page_ids seen in
-    earlier batches) and write its outcomes, accepted rows and summary."""
+    earlier batches) and write its outcomes, accepted rows and summary; for an
+    article run also its CMS and plain rows per target table and its images."""
     spark = batch.sparkSession
     out_acc, out_outc = f"{out_dir}/{ACCEPTED}", f"{out_dir}/{OUTCOMES}"
     prior = _earlier(spark, out_acc, batch_id)
@@ -69,9 +70,35 @@ def _process_batch(
     written = spark.read.parquet(f"{out_outc}/batch_id={batch_id}")
     accepted = written.where(F.col("outcome") == "inserted").drop("outcome", "valid")
     accepted.write.mode("overwrite").parquet(f"{out_acc}/batch_id={batch_id}")
+    if articles_only:
+        ids = spark.read.parquet(f"{out_acc}/batch_id={batch_id}").select("page_id")
+        _write_articles(bt, fields, ids, out_dir, batch_id, run_ts)
     _write_summary(spark, t, out_dir, batch_id, written)
 
 
+def _write_articles(
+    t: Tables, fields: DataFrame, inserted_ids: DataFrame, out_dir: str, batch_id: int, run_ts: datetime
+) -> None:
+    """Append one batch's article rows per target table, in the CMS and plain
+    roots, under the batch's own folder, and store its usable images.
+
+    Overwriting the batch folder makes a replayed batch replace its rows;
+    images are stored under content-derived keys, so rewriting one is harmless.
+    """
+    from pagemill.operators.images import image_bodies, write_images
+
+    imgs = ing.image_sources(t, fields, run_ts)
+    rows = ing.with_thumbid(fields.join(inserted_ids, "page_id"), imgs)
+    for layout, build in (("cms", ing.to_cms_rows), ("plain", ing.to_plain_rows)):
+        build(rows, run_ts).write.mode("overwrite").partitionBy("target_table").parquet(
+            f"{out_dir}/{layout}/batch_id={batch_id}"
+        )
+    keys = imgs.join(inserted_ids, "page_id").where(F.col("usable")).select("img_src", "image_key").distinct()
+    write_images(image_bodies(keys, t.image_fetches), f"{out_dir}/images").write.mode("overwrite").parquet(
+        f"{out_dir}/image_report/batch_id={batch_id}"
+    )
+
+
 COUNTS = ["inserted", "duplicate", "invalid"]
 
 

@@ -92,3 +92,15 @@ def test_replayed_batch_changes_nothing(spark, streamed):
     after = sorted(map(tuple, update_run.accepted_rows(spark, out).select("page_id", "batch_id").collect()))
     assert before == after
     assert sorted(map(tuple, update_run.summary(spark, out).collect())) == summary_before
+
+
+def test_stream_appends_layout_rows_per_target_table(spark, streamed):
+    out = streamed["out"]
+    acc = {r.page_id for r in update_run.accepted_rows(spark, out).collect()}
+    cms = spark.read.parquet(f"{out}/cms")
+    plain = spark.read.parquet(f"{out}/plain")
+    assert "target_table" in cms.columns and "batch_id" in cms.columns
+    written = {r.page_id for r in cms.select("page_id").union(plain.select("page_id")).collect()}
+    assert written == acc
+    report = spark.read.parquet(f"{out}/image_report").collect()
+    assert report and all(r.stored for r in report)
