@@ -45,6 +45,20 @@ GROUP BY site, status
 """
 
 
+SITE_ERROR_TREND_SQL = """
+SELECT site, CAST(fetched_at AS DATE) AS day, count(*) AS captures,
+       count(*) FILTER (WHERE timed_out) AS timed_out,
+       count(*) FILTER (WHERE NOT coalesce(status BETWEEN 200 AND 299
+                        OR status IN (403, 404, 429, 500, 502, 503, 504, 505), false)) AS dropped,
+       count(*) FILTER (WHERE status IN (403, 429)) AS blocked,
+       CAST(count(*) FILTER (WHERE NOT coalesce(status BETWEEN 200 AND 299
+                        OR status IN (403, 404, 429, 500, 502, 503, 504, 505), false)) AS DOUBLE) / count(*) AS dropped_share
+FROM (SELECT DISTINCT page_id, site, fetched_at, timed_out,
+             CASE WHEN timed_out THEN 500 ELSE status END AS status FROM captures)
+GROUP BY site, CAST(fetched_at AS DATE)
+"""
+
+
 def _fields(spark: SparkSession, root: str) -> DataFrame:
     return page_fields(Tables(spark, root), RUN_TS)
 
@@ -254,6 +268,26 @@ def image_reuse(spark: SparkSession, root: str) -> DataFrame:
     return g.where(F.col("pages") >= 2)
 
 
+def site_error_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and UTC day: distinct captures, timeouts, captures the crawl
+    would not hand to parsing, captures refused as blocked (403, 429), and the
+    dropped share, to spot a site starting to block or fail."""
+    t = Tables(spark, root)
+    pages = cap.distinct_pages(t.captures, "site", "fetched_at", "status", "timed_out")
+    st = cap.effective_status(F.col("status"), F.col("timed_out"))
+    dropped = ~cap.admitted(st)
+    return (
+        pages.groupBy("site", F.to_date("fetched_at").alias("day"))
+        .agg(
+            F.count("*").alias("captures"),
+            F.count_if(F.col("timed_out")).alias("timed_out"),
+            F.count_if(dropped).alias("dropped"),
+            F.count_if(F.coalesce(st.isin(403, 429), F.lit(False))).alias("blocked"),
+        )
+        .withColumn("dropped_share", F.col("dropped") / F.col("captures"))
+    )
+
+
 def crawl_status_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     pages = cap.distinct_pages(t.captures, "site", "status", "timed_out")

@@ -169,6 +169,23 @@ def title_collation_collisions(spark: SparkSession, root: str) -> DataFrame:
     return ins.join(stored, ["target_table", "_f"]).select("page_id", "target_table", "title", "stored_title")
 
 
+def stale_history_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Stored titles that no valid page of the captures carries any more.
+
+    Per target table, the stored (target_table, title) pairs with no valid
+    extracted page of the same table and exactly the same title, with when
+    each was first stored: candidates for pruning the duplicate check.
+    """
+    t = Tables(spark, root)
+    current = page_fields(t).where(F.col("valid")).select("target_table", "title")
+    stored = (
+        t.known_titles.where(F.col("title").isNotNull())
+        .groupBy("target_table", "title")
+        .agg(F.min("stored_at").alias("first_stored"))
+    )
+    return stored.join(current, ["target_table", "title"], "left_anti")
+
+
 def history_duplicates(spark: SparkSession, root: str) -> DataFrame:
     kt = Tables(spark, root).known_titles
     g = kt.groupBy("target_table", "title").agg(

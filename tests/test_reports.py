@@ -188,3 +188,14 @@ def test_demojize_and_clean_nodes(spark, data):
 
     expected_text = {(pid, clean(list(n))) for pid, n in zip(html.page_id, html.body_nodes)}
     assert _spark_rows(page_jobs.clean_nodes(spark, root), ["page_id", "text"]) == expected_text
+
+
+def test_stale_history_titles(spark, data):
+    root, tables, pages, _, _ = data
+    valid = set(zip(pages[pages.valid].target_table, pages[pages.valid].title))
+    known = tables["known_titles"].dropna(subset=["title"])
+    first = known.groupby(["target_table", "title"]).stored_at.min()
+    expected = {(tt, ti) for (tt, ti) in first.index if (tt, ti) not in valid}
+    got = _spark_rows(run_jobs.stale_history_titles(spark, root), ["target_table", "title"])
+    assert got == expected
+    assert len(got) > 0
