@@ -269,42 +269,53 @@ def page_links(page_url: str, hrefs: list[str]) -> list[str]:
     return out
 
 
-def crawl_depths(tables, pages: pd.DataFrame) -> dict[tuple[str, str], int]:
-    """Breadth-first reach from the seeds over links of the latest capture of each url."""
+def crawl_reach(tables, pages: pd.DataFrame) -> dict[tuple[str, str], tuple[int, bool]]:
+    """Breadth-first reach from the seeds over links of the latest capture of each url.
+
+    A reached key is routed as its smallest link url; a seed as its own url.
+    Returns {(site, key): (depth, is_article)}.
+    """
     rules = tables["url_rules"]
     profs = tables["site_profiles"].set_index("site")
     latest = pages.sort_values(["fetched_at", "page_id"]).drop_duplicates(["site", "url"], keep="last")
     edges: dict[tuple[str, str], set[str]] = {}
+    rep: dict[tuple[str, str], str] = {}
     for r in latest.itertuples():
         if not r.has_html:
             continue
         doms = list(profs.loc[r.site, "allowed_domains"])
         for dst in page_links(r.url, r.links):
             if host_ok(host_of(dst), doms) and route(r.site, dst, rules) is not None:
-                edges.setdefault((r.site, url_key(r.url)), set()).add(url_key(dst))
+                k = (r.site, url_key(dst))
+                edges.setdefault((r.site, url_key(r.url)), set()).add(k[1])
+                rep[k] = min(rep.get(k, dst), dst)
     seeds = tables["seeds"]
     seeds = seeds[seeds.site.isin(profs.index) & seeds.url.notna()]
-    depth: dict[tuple[str, str], int] = {}
-    frontier = set()
+    seed_url: dict[tuple[str, str], str] = {}
     for s in seeds.itertuples():
         k = (s.site, url_key(s.url))
-        depth[k] = 0
-        frontier.add(k)
-    seed_keys = set(frontier)
+        seed_url[k] = min(seed_url.get(k, s.url), s.url)
+    out: dict[tuple[str, str], tuple[int, bool]] = {}
+    follow: dict[tuple[str, str], bool] = {}
+    for k, u in seed_url.items():
+        hit = route(k[0], u, rules)
+        out[k] = (0, hit is not None and bool(hit["is_article"]))
+        follow[k] = True
+    frontier = set(seed_url)
     d = 0
     while frontier:
         nxt = set()
         for site, key in frontier:
             limit = _none(profs.loc[site, "max_depth"])
-            if limit is not None and d >= limit:
-                continue
-            hit = route(site, key, rules)
-            if (site, key) not in seed_keys and (hit is None or not bool(hit["follow"])):
+            if (limit is not None and d >= limit) or not follow[(site, key)]:
                 continue
             for dst in edges.get((site, key), ()):
-                if (site, dst) not in depth:
-                    depth[(site, dst)] = d + 1
-                    nxt.add((site, dst))
+                k = (site, dst)
+                if k not in out:
+                    hit = route(site, rep[k], rules)
+                    out[k] = (d + 1, bool(hit["is_article"]))
+                    follow[k] = bool(hit["follow"])
+                    nxt.add(k)
         frontier = nxt
         d += 1
-    return depth
+    return out

@@ -56,12 +56,13 @@ def test_filter_domains_and_route(spark, data):
     assert got_routed == routed
 
 
-def test_link_depth_matches_breadth_first_search(spark, data):
+def test_crawl_matches_breadth_first_search(spark, data):
     root, tables, pages = data
-    expected = brute.crawl_depths(tables, pages)
-    got = {(r.site, r.url_key): r.depth for r in link_jobs.link_depth(spark, root).collect()}
+    expected = brute.crawl_reach(tables, pages)
+    got = {(r.site, r.url): (r.depth, r.is_article) for r in link_jobs.crawl_frontier(spark, root).collect()}
     assert got == expected
-    assert max(expected.values(), default=0) >= (2 if "odd" not in root else 0)
+    assert max((d for d, _ in expected.values()), default=0) >= (2 if "odd" not in root else 0)
+    assert any(a for _, a in expected.values()) or "odd" in root
 
 
 def test_crawl_frontier_agrees_with_link_depth(spark):
