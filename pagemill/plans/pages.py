@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pagemill.operators.classify import with_category
 from pagemill.operators.fields import Cleanup, extract_fields
 from pagemill.operators.nodes import select_nodes, spread
+from pagemill.session import broadcast_if_small
 from pagemill.sources.captures import admitted, effective_html, effective_status
 from pagemill.sources.tables import Tables
 
@@ -48,7 +49,8 @@ def page_fields(t: Tables, run_ts: datetime = RUN_TS, cleanups: Mapping[str, Cle
     caps = t.captures.select("page_id", "site", "url", "status", "timed_out", "fetched_at", "html")
     # Spread a small input over the cores before the profile columns are added.
     caps = spread(caps)
-    prof = t.site_profiles
+    # One row per site: broadcast (size checked), so the pages never move for it.
+    prof = broadcast_if_small(t.site_profiles)
     df = caps.join(prof, "site")
     df = df.withColumn("_html", effective_html(F.col("html"), F.col("timed_out")))
     df = df.withColumn("has_html", F.length("_html") > 0)

@@ -61,6 +61,23 @@ def materialize(df, label: str = "stage"):
     return spark.read.parquet(path)
 
 
+# Largest parameter table (e.g. site profiles) that is broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df, max_rows: int = MAX_BROADCAST_ROWS):
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count runs on the small table itself (a cheap job), so the bound is
+    checked, not estimated; a larger table is returned unmarked and joined
+    the ordinary way.
+    """
+    from pyspark.sql import functions as F
+
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
