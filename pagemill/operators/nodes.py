@@ -87,6 +87,8 @@ def spread(df: DataFrame) -> DataFrame:
     partitions, as any large input is, pass unchanged and no shuffle is added;
     the shuffle therefore only ever moves an input smaller than about
     cores x ``spark.sql.files.maxPartitionBytes``."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores * 2)

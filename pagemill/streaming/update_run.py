@@ -5,9 +5,8 @@ Captures are read with Structured Streaming's file source and processed with
 processed, then the query stops.  Progress (which files were read) lives in
 the query's checkpoint, so a stopped run resumes where it left off.
 
-Repeated captures of one page_id are dropped by the stream itself
-(``dropDuplicates`` keeps the page_ids it has passed on in its state store,
-with no watermark), so each page is decided in exactly one micro-batch.
+Repeated captures of one page_id are decided once: a batch drops page_ids
+that earlier batches decided, after extraction, so no page body is shuffled.
 
 Each micro-batch writes its results to folders named by its batch id, in
 overwrite mode, and reads as history only the folders of *earlier* batches.
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pagemill import session as sess
 from pagemill.plans import ingest as ing
-from pagemill.plans.pages import RUN_TS, stored_fields
+from pagemill.plans.pages import RUN_TS, page_fields
 from pagemill.sources import sinks
 from pagemill.sources.tables import SCHEMAS, Tables
 
@@ -50,15 +49,24 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
 def _process_batch(
     batch: DataFrame, batch_id: int, t: Tables, out_dir: str, run_ts: datetime, articles_only: bool
 ) -> None:
-    """Decide one micro-batch of captures (already free of page_ids seen in
-    earlier batches) and write its outcomes, accepted rows and summary; for an
-    article run also its CMS and plain rows per target table and its images."""
+    """Decide one micro-batch of captures and write its outcomes, accepted
+    rows and summary; for an article run also its CMS and plain rows per
+    target table and its images.
+
+    Pages are extracted first; page_ids already decided by an earlier batch
+    (copies arriving in a later file) are then dropped with an anti-join on
+    the extracted rows against the page_id column of earlier outcomes, so
+    page bodies never cross a shuffle and each page is decided once.
+    """
     spark = batch.sparkSession
     out_acc, out_outc = f"{out_dir}/{ACCEPTED}", f"{out_dir}/{OUTCOMES}"
     prior = _earlier(spark, out_acc, batch_id)
-    bt = t.with_table(captures=batch)
-    fields = stored_fields(bt, run_ts)
-    rows = ing.candidate_flags(bt, fields).where(F.col("candidate")) if articles_only else fields
+    seen = _earlier(spark, out_outc, batch_id)
+    fields = page_fields(t.with_table(captures=batch), run_ts).drop("body_nodes", "links")
+    if seen is not None:
+        fields = fields.join(seen.select("page_id"), "page_id", "left_anti")
+    fields = sess.materialize(fields, "batch-fields")
+    rows = ing.candidate_flags(t, fields).where(F.col("candidate")) if articles_only else fields
     history = ing.read_history(t.known_titles)
     if prior is not None:
         history = history.unionByName(prior.select("target_table", "title")).distinct()
@@ -72,7 +80,7 @@ def _process_batch(
     accepted.write.mode("overwrite").parquet(f"{out_acc}/batch_id={batch_id}")
     if articles_only:
         ids = spark.read.parquet(f"{out_acc}/batch_id={batch_id}").select("page_id")
-        _write_articles(bt, fields, ids, out_dir, batch_id, run_ts)
+        _write_articles(t, fields, ids, out_dir, batch_id, run_ts)
     _write_summary(spark, t, out_dir, batch_id, written)
 
 
@@ -102,6 +110,7 @@ def _write_articles(
 COUNTS = ["inserted", "duplicate", "invalid"]
 
 
+
 def _write_summary(spark: SparkSession, t: Tables, out_dir: str, batch_id: int, batch_outcomes: DataFrame) -> None:
     """Per-site totals after this batch: the totals after the previous batch
     plus this batch's counts, written to the folder of this batch id.
@@ -154,10 +163,7 @@ def run_update(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    # Captures rows equal in page_id are copies: the stream keeps every page_id
-    # it has passed on in its state store (no watermark, so never forgotten),
-    # and a copy arriving in a later file is never decided twice.
-    stream = reader.parquet(source).dropDuplicates(["page_id"])
+    stream = reader.parquet(source)
     query = (
         stream.writeStream.foreachBatch(
             lambda df, bid: _process_batch(df, bid, t, out_dir, run_ts, articles_only)

@@ -81,13 +81,9 @@ def test_replayed_batch_changes_nothing(spark, streamed):
     out = streamed["out"]
     before = sorted(map(tuple, update_run.accepted_rows(spark, out).select("page_id", "batch_id").collect()))
     summary_before = sorted(map(tuple, update_run.summary(spark, out).collect()))
-    # The batch exactly as the stream handed it over: page_ids of earlier files removed.
+    # The batch exactly as the stream handed it over.
     src = streamed["src"]
-    earlier = spark.read.schema(SCHEMAS["captures"]).parquet(f"{src}/part-0.parquet").select("page_id")
-    part = (
-        spark.read.schema(SCHEMAS["captures"]).parquet(f"{src}/part-1.parquet")
-        .join(earlier, "page_id", "left_anti").dropDuplicates(["page_id"])
-    )
+    part = spark.read.schema(SCHEMAS["captures"]).parquet(f"{src}/part-1.parquet")
     update_run._process_batch(part, 1, Tables(spark, SF001), out, update_run.RUN_TS, True)
     after = sorted(map(tuple, update_run.accepted_rows(spark, out).select("page_id", "batch_id").collect()))
     assert before == after
