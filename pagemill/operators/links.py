@@ -9,8 +9,6 @@ task), falling back to a join when the table is too large to inline.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

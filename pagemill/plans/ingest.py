@@ -19,7 +19,7 @@ from pagemill.functions.text import epoch_seconds, host_allowed, url_host
 from pagemill.operators.images import attach_images, chosen_fetches, render_image_tag
 from pagemill.operators.links import with_route
 from pagemill.operators.listings import expand_listing
-from pagemill.plans.pages import RUN_TS, page_fields
+from pagemill.plans.pages import RUN_TS
 from pagemill.sources.tables import Tables
 
 
@@ -109,10 +109,6 @@ def candidate_flags(t: Tables, fields: DataFrame) -> DataFrame:
     ).drop("_host_ok", "_has_rules", "_listed")
 
 
-def candidates(t: Tables, run_ts: datetime = RUN_TS) -> DataFrame:
-    return candidate_flags(t, page_fields(t, run_ts)).where(F.col("candidate"))
-
-
 def outcomes(cands: DataFrame, history: DataFrame, collation: str | None = None) -> DataFrame:
     """Add ``known``, ``won`` and ``outcome`` (invalid, duplicate, inserted).
 

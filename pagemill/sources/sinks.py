@@ -11,7 +11,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,7 +71,3 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     path = latest_version(spark, root)
     return spark.read.parquet(path) if path else None
-
-
-def count_by(df: DataFrame, *cols: str) -> DataFrame:
-    return df.groupBy(*cols).agg(F.count("*").alias("rows"))
