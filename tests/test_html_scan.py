@@ -136,3 +136,26 @@ def test_repeated_pages_reuse_their_own_scan():
     out = _scan_batch(html, url, pd.Series([BODY] * 5), pd.Series([None] * 5))
     assert list(out.body_nodes) == [["first"], ["second"], ["first"], [], ["first"]]
     assert list(out.links) == [["https://s.example/x"], [], ["https://s.example/x"], [], ["https://t.example/x"]]
+
+
+def test_text_entities_follow_html5_rules():
+    html = f'<div class="{BODY}"><p>AT&T &amp;amp; &copy 2024 &notanentity; &#169;</p></div>'
+    assert scan(html)["body_nodes"] == ["AT&T &amp; © 2024 ¬anentity; ©"]
+
+
+def test_line_breaks_and_stray_end_tags():
+    html = f'<div class="{BODY}"><p>a<br>b</span>c</p></p><p>d</div>'
+    # A stray end tag is ignored, so "b" and "c" form one text node, as in a DOM.
+    assert scan(html)["body_nodes"] == ["a", "bc", "d"]
+
+
+def test_doctype_and_void_tags_inside_paragraphs():
+    html = f'<div class="{BODY}"><p>one<!DOCTYPE html>two<img src="/i.png">three<hr>four</p></div>'
+    # <hr> closes the open <p>, so "four" is outside any paragraph.
+    assert scan(html)["body_nodes"] == ["onetwo", "three"]
+    assert scan(html)["body_img"] == "/i.png"
+
+
+def test_headings_close_each_other_and_h1_text_is_first_only():
+    html = "<h1>Top <h2>Sub</h2> tail"
+    assert scan(html)["h1"] == "Top "
