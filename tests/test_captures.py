@@ -56,3 +56,37 @@ def test_tables_read_from_json_as_from_parquet(spark, scratch):
     a = {tuple(r) for r in page_fields(Tables(spark, SF0001)).select(*cols).collect()}
     b = {tuple(r) for r in page_fields(Tables(spark, out, "json")).select(*cols).collect()}
     assert a == b and len(a) > 0
+
+
+def test_validate_profiles_flags_planted_problems(spark, scratch):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from conftest import SF0001
+    from pagemill.plans import page_jobs
+
+    root = f"{scratch}/profiles-{uuid.uuid4().hex[:8]}"
+    prof = spark.read.parquet(f"{SF0001}/site_profiles.parquet")
+    first = sorted(r.site for r in prof.select("site").collect())[0]
+    # Deliberately broken settings, made up for this test.
+    prof = prof.withColumn("layout", F.when(F.col("site") == first, F.lit("columns")).otherwise(F.col("layout")))
+    prof.write.parquet(f"{root}/site_profiles.parquet")
+    rules = spark.read.parquet(f"{SF0001}/url_rules.parquet")
+    extra = spark.createDataFrame(
+        [("nowhere", 1, "/(unclosed", [], True, True), (first, 999, "[bad", [], False, True)],
+        rules.schema,
+    )
+    rules.unionByName(extra).write.parquet(f"{root}/url_rules.parquet")
+    seeds = spark.read.parquet(f"{SF0001}/seeds.parquet")
+    seeds.unionByName(spark.createDataFrame([(first, "https://elsewhere.example/", 0)], seeds.schema)) \
+        .write.parquet(f"{root}/seeds.parquet")
+    spark.read.parquet(f"{SF0001}/category_rules.parquet").write.parquet(f"{root}/category_rules.parquet")
+
+    baseline = {tuple(r) for r in page_jobs.validate_profiles(spark, SF0001).collect()}
+    found = {tuple(r) for r in page_jobs.validate_profiles(spark, root).collect()} - baseline
+    problems = {(scope, problem) for scope, _, _, problem in found}
+    assert ("site_profiles", "unknown layout") in problems
+    assert ("url_rules", "rule for an unknown site") in problems
+    assert ("url_rules", "invalid regular expression") in problems
+    assert ("seeds", "seed outside the allowed domains") in problems
