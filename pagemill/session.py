@@ -26,15 +26,26 @@ def build_session(master: str = "local[*]", app: str = "pagemill", **conf: str)
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below it; it must be
-    storage that every executor sees.  Raises when the session names none.
+    storage that every executor sees.  A single-machine (``local``) session
+    that names none gets a fresh scratch folder; any other session must name
+    one, and the job raises otherwise.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and _is_local(spark):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running this job"
@@ -83,6 +94,26 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_READY: set[str] = set()
+
+
+def ready(spark: SparkSession) -> None:
+    """Prepare a session for the jobs, once per application.
+
+    Times are handled in UTC (dates and formatted times derive from it).  In a
+    single-machine session the package is added to the Python files of the
+    session, so Python workers import the same code; on a cluster it is
+    deployed with the job (``--py-files``).
+    """
+    app = spark.sparkContext.applicationId
+    if app in _READY:
+        return
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if _is_local(spark):
+        ship_package(spark)
+    _READY.add(app)
+
+
 def ship_package(spark: SparkSession, workdir: str | None = None) -> str | None:
     """Zip this package into ``workdir`` and add it to the session's Python files,
     so executors import the same code as the driver (like ``--py-files``).
@@ -112,4 +143,5 @@ def ship_package(spark: SparkSession, workdir: str | None = None) -> str | None:
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
+    _READY.add(spark.sparkContext.applicationId)
     return archive

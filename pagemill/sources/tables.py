@@ -74,6 +74,9 @@ class Tables:
     """The input tables of one run, all below ``root`` in one file format."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", **overrides: DataFrame):
+        from pagemill.session import ready
+
+        ready(spark)
         self.spark = spark
         self.root = root
         self.fmt = fmt
