@@ -103,7 +103,8 @@ class Vocabulary:
 
     def fold_ahead(self, docs: DataFrame) -> None:
         """Fold the words most frequent in a sample of ``docs`` once."""
-        sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+        chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+        sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
         counts = sample.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
         frequent = counts.orderBy(F.desc("count"), "word").limit(AHEAD_WORDS).repartition(64)
         rows = frequent.select(
