@@ -8,7 +8,9 @@ sample.  Tasks label each distinct word once and look repeated ones up.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -171,17 +173,25 @@ class Labeller:
         return sums
 
 
+@lru_cache(maxsize=1)
+def _labeller(net: bytes) -> Labeller:
+    """A worker's labeller for a pickled network, shared by all its tasks."""
+    return Labeller(pickle.loads(net))
+
+
 def identify(text: Column, net: Network) -> Column:
     """A struct of ``lang_pred`` and ``score``, the mean probability of that language.
 
     Null texts, texts without a letter and a network without languages give
     ``und`` with score 0.
     """
-    names = np.array([*net.languages, UNKNOWN], object)
+    if not net.languages:
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    names, weights = np.array([*net.languages, UNKNOWN], object), pickle.dumps(net)
 
     @F.pandas_udf("lang_pred string, score double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        labeller = Labeller(net)
+        labeller = _labeller(weights)
         for texts in batches:
             p = [labeller(texts.iloc[k : k + GROUP].tolist()) for k in range(0, len(texts), GROUP)]
             p = np.concatenate([*p, np.zeros((0, len(names)))])

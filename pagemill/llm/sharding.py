@@ -17,7 +17,7 @@ from pagemill.session import broadcast_if_small, materialize
 SHARDS = 16
 SEED = 42
 # Rows that one window sorts, on average.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 
 def _ranked(rows: DataFrame, name: str, place: Column, buckets: int, by_source: bool, ties: list[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pagemill.llm.tables import read_table
-from pagemill.llm.word_tokens import Memo, load, words
+from pagemill.llm.word_tokens import memo, words
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_TOKENS = 512
@@ -38,17 +38,17 @@ def token_count(text: Column, definition: str) -> Column:
     ``definition`` is the JSON of a byte-level BPE tokenizer.  Strings of special
     tokens inside a text count as the library takes them by default.
     """
-    whole = whole_tokens(Tokenizer.from_str(definition))
+    whole = tuple(whole_tokens(Tokenizer.from_str(definition)))
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        memo = Memo(load(definition), len, dict.fromkeys(whole, 1))
+        known = memo(definition, len, whole)
         for texts in batches:
             counts: list[int] = []
             for at in range(0, len(texts), GROUP):
                 cut = [words(t) if t else [] for t in texts.iloc[at : at + GROUP]]
-                memo.learn(cut)
-                counts += [sum(map(memo.__getitem__, w)) for w in cut]
+                known.learn(cut)
+                counts += [sum(map(known.__getitem__, w)) for w in cut]
             yield pd.Series(counts, dtype="int64")
 
     return count(text)

@@ -12,6 +12,7 @@ them and a failed task leaves nothing half written.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill.llm.tables import read_table
-from pagemill.llm.word_tokens import Memo, load, words
+from pagemill.llm.word_tokens import memo, words
 from pagemill.session import broadcast_if_small, new_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -37,6 +38,10 @@ SEGMENT = "part int, segment int, doc_ids array<long>, n_tokens array<int>, rank
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
 
 
+def _raw(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``ranked``, ``control`` and ``data`` of an array of unsigned 32-bit ids."""
     ranked, code, counts = np.unique(ids, return_inverse=True, return_counts=True)
@@ -72,14 +77,14 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = Memo(load(definition), lambda ids: np.array(ids, "<u4").tobytes())
+        known = memo(definition, _raw)
         part, segment, end = TaskContext.get().partitionId(), 0, np.uint32(end_id).tobytes()
         for batch in batches:
             for at in range(0, len(batch), SEGMENT_DOCUMENTS):
                 some = batch.slice(at, SEGMENT_DOCUMENTS)
                 cut = [words(t) if t else [] for t in some.column("text").to_pylist()]
-                memo.learn(cut)
-                raw = [b"".join([*map(memo.__getitem__, w), end]) for w in cut]
+                known.learn(cut)
+                raw = [b"".join([*map(known.__getitem__, w), end]) for w in cut]
                 row = (part, segment, some.column("doc_id").to_pylist(), [len(r) // 4 for r in raw])
                 row += pack(np.frombuffer(b"".join(raw), "<u4"))
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)

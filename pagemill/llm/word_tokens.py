@@ -11,7 +11,7 @@ from typing import Any
 from tokenizers import Tokenizer
 
 # Words whose encoding a worker remembers, at most.
-MEMO_WORDS = 300_000
+MEMO_WORDS = 800_000
 
 _ODD_SPACE = re.compile(r"\s\s|^\s|\s$")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -29,19 +29,12 @@ def words(text: str) -> list[str]:
     return [first, *[" " + w for w in rest]]
 
 
-@lru_cache(maxsize=2)
-def load(definition: str) -> Tokenizer:
-    """The tokenizer that a JSON definition describes, once per worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition)
-
-
 class Memo(dict):
     """What ``value`` makes of the ids of each word, worked out once while memory allows."""
 
-    def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], Any], known: dict[str, Any] | None = None):
-        super().__init__(known or {})
-        self.tokenizer, self.value, self.known = tokenizer, value, known or {}
+    def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], Any], known: dict[str, Any]):
+        super().__init__(known)
+        self.tokenizer, self.value, self.known = tokenizer, value, known
 
     def learn(self, texts: Iterable[list[str]]) -> None:
         """Encode the words of ``texts`` that aren't known yet."""
@@ -51,3 +44,13 @@ class Memo(dict):
         new = list(set().union(*texts).difference(self))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = self.value(found.ids)
+
+
+@lru_cache(maxsize=2)
+def memo(definition: str, value: Callable[[list[int]], Any], whole: tuple[str, ...] = ()) -> Memo:
+    """A worker's memo for a tokenizer's JSON definition, shared by all its tasks.
+
+    Words in ``whole`` are known to be one token each, with value 1.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Memo(Tokenizer.from_str(definition), value, dict.fromkeys(whole, 1))
