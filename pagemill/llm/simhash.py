@@ -145,9 +145,10 @@ def _links(keyed: DataFrame, radius: int) -> DataFrame:
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        read = list(batches)
+        if not sum(map(len, read)):
             return
+        table = pa.Table.from_batches(read)
         key, part, prints, rep = (table[c].to_numpy() for c in ("key", "part", "print", "rep"))
         order = np.lexsort((part, key))
         changed = (np.diff(key[order]) != 0) | (np.diff(part[order]) != 0)
