@@ -307,6 +307,18 @@ def scan_page(html: str | None, body_class: str | None, time_class: str | None)
 _ASCII_WS = " \t\n\r\f"
 
 
+def _resolve(base: str, href: str) -> str:
+    """``urljoin`` that keeps an empty query or fragment, as RFC 3986 does."""
+    ref, mark, fragment = href.partition("#")
+    page = base.partition("#")[0]
+    if ref == "?":
+        page = page.partition("?")[0]
+    found = urljoin(page, ref) if ref else page
+    if ref.endswith("?") and not found.endswith("?"):
+        found += "?"
+    return found + mark + fragment
+
+
 def resolve_links(base_url: str | None, hrefs: list[str]) -> list[str]:
     """Resolve hrefs against the page url (RFC 3986); empty hrefs are skipped."""
     out = []
@@ -315,7 +327,7 @@ def resolve_links(base_url: str | None, hrefs: list[str]) -> list[str]:
         if not h:
             continue
         try:
-            out.append(urljoin(base_url or "", h))
+            out.append(_resolve(base_url or "", h))
         except ValueError:
             continue
     return out

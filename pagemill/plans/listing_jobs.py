@@ -61,5 +61,5 @@ def listing_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -
     ins = ing.inserted_articles(outc).join(listing_sites, "site", "left_semi")
     rows = ing.with_thumbid(fields.join(ins.select("page_id"), "page_id"), ing.image_sources(t, fields))
     sinks.append_new(ing.to_plain_rows(rows), f"{out}/plain", ["target_table", "title"], "target_table")
-    back = spark.read.parquet(f"{out}/plain").select("page_id")
+    back = spark.read.schema("page_id long").parquet(f"{out}/plain")
     return ins.join(back, "page_id", "left_semi").select("page_id", "site", "target_table", "title", "url")

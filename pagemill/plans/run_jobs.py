@@ -312,7 +312,7 @@ def run_ingest(
     cands = spark.read.parquet(paths["work"])
 
     outc = ing.outcomes(cands, history, collation)
-    imgs = ing.image_sources(t, cands)
+    imgs = ing.image_sources(t, cands, run_ts)
     report = outc.join(imgs.select("page_id", F.col("usable").alias("image_ok")), "page_id", "left").select(
         "page_id", "site", "target_table", "title", "url", "category", "outcome", "status",
         F.col("title_len").cast("int"), F.col("content_len").cast("int"),
@@ -353,7 +353,8 @@ def write_articles(spark: SparkSession, root: str, out_dir: str | None = None) -
     for layout in ("cms", "plain"):
         if sinks.path_exists(spark, paths[layout]):
             parts.append(
-                spark.read.parquet(paths[layout]).groupBy("target_table").agg(F.count("*").alias("rows"))
+                # The schema is given: a layout without rows leaves no file to infer it from.
+                spark.read.schema("page_id long, target_table string").parquet(paths[layout]).groupBy("target_table").agg(F.count("*").alias("rows"))
                 .withColumn("layout", F.lit(layout))
             )
     df = parts[0]

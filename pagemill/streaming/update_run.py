@@ -27,7 +27,7 @@ from pagemill import session as sess
 from pagemill.plans import ingest as ing
 from pagemill.plans.pages import RUN_TS, page_fields
 from pagemill.sources import sinks
-from pagemill.sources.tables import SCHEMAS, Tables
+from pagemill.sources.tables import SCHEMAS, Tables, table_path
 
 ACCEPTED = "accepted"
 OUTCOMES = "outcomes"
@@ -188,7 +188,8 @@ def summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _stream_captures(spark: SparkSession, root: str, label: str, articles_only: bool) -> str:
     out = sess.new_run_dir(spark, label)
-    run_update(spark, root, root, out, articles_only=articles_only, file_glob="captures.parquet")
+    # A stream takes a pattern for a single file as well as for a folder, but a plain path for a folder only.
+    run_update(spark, root, table_path(root, "capture[s]"), out, articles_only=articles_only)
     return out
 
 

@@ -159,3 +159,11 @@ def test_doctype_and_void_tags_inside_paragraphs():
 def test_headings_close_each_other_and_h1_text_is_first_only():
     html = "<h1>Top <h2>Sub</h2> tail"
     assert scan(html)["h1"] == "Top "
+
+
+def test_links_keep_an_empty_query_or_fragment():
+    hrefs = ["/x?", "/y#", "?", "#top", "/z?a=1#", "b"]
+    assert resolve_links("https://site.example/dir/page?q=1#old", hrefs) == [
+        "https://site.example/x?", "https://site.example/y#", "https://site.example/dir/page?",
+        "https://site.example/dir/page?q=1#top", "https://site.example/z?a=1#", "https://site.example/dir/b",
+    ]
