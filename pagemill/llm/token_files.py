@@ -34,6 +34,9 @@ SEGMENT_DOCUMENTS = 1_000
 
 SEGMENT = "part int, segment int, doc_ids array<long>, n_tokens array<int>, ranked binary, control binary, data binary"
 
+# Smaller ids are counted in an array, others by sorting.
+COUNTED_IDS = 1 << 20
+
 # Bytes that each of the four ids of a control byte takes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
 
@@ -44,7 +47,12 @@ def _raw(ids: list[int]) -> bytes:
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``ranked``, ``control`` and ``data`` of an array of unsigned 32-bit ids."""
-    ranked, code, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if len(ids) and ids.max() < COUNTED_IDS:
+        counts = np.bincount(ids)
+        ranked, code = np.flatnonzero(counts), (np.cumsum(counts > 0) - 1)[ids]
+        counts = counts[ranked]
+    else:
+        ranked, code, counts = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
     place = np.empty(len(order), "<u4")
     place[order] = np.arange(len(order))
