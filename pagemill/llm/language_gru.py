@@ -153,12 +153,16 @@ class Labeller:
         found = [spans(w) for w in words]
         owner = np.repeat(np.arange(len(words)), [len(f) for f in found])
         flat = [s for f in found for s in f]
-        sums = np.zeros((len(words), self.sums.shape[1]), np.float32)
-        for at, rows in _by_length(flat):
+        # Words that differ in case or punctuation only have the same spans.
+        distinct = {s: i for i, s in enumerate(dict.fromkeys(flat))}
+        labelled = np.zeros((len(distinct), self.sums.shape[1]), np.float32)
+        for at, rows in _by_length(list(distinct)):
             for k in range(0, len(at), 8192):
                 some = rows[k : k + 8192]
                 p = self.net.label(np.concatenate([self.net.read(some, s)[0] for s in (0, 1)], 2)).sum(1)
-                np.add.at(sums, owner[at[k : k + 8192]], np.column_stack([p, np.full(len(p), some.shape[1])]))
+                labelled[at[k : k + 8192]] = np.column_stack([p, np.full(len(p), some.shape[1])])
+        sums = np.zeros((len(words), self.sums.shape[1]), np.float32)
+        np.add.at(sums, owner, labelled[np.fromiter(map(distinct.__getitem__, flat), np.int64, len(flat))])
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.sums = np.concatenate([self.sums, sums])
 
