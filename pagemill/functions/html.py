@@ -34,6 +34,10 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Scope boundaries used when looking for an open element to close.
 SCOPE_STOP = frozenset("html table td th caption marquee object applet template button".split())
 RAW_TEXT = frozenset(("script", "style"))
+# Elements whose content is text, whatever tags it seems to hold.
+TEXT_ONLY = frozenset(("title", "textarea"))
+# Inline elements whose end tag takes effect even when a block inside them is still open.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 
 _TAG_HEAD = re.compile(r"<[a-zA-Z][^\t\n\r\f />\x00]*(?:\s|/(?!>))*")
 _CHARREF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)")
@@ -154,7 +158,9 @@ class PageScanner(HTMLParser):
         return out
 
     def _pop(self) -> None:
-        el = self.stack.pop()
+        self._leave(self.stack.pop())
+
+    def _leave(self, el: _Element) -> None:
         if el.body_div:
             self._body_div_depth -= 1
         if el.body_p:
@@ -190,7 +196,17 @@ class PageScanner(HTMLParser):
         # HTML5 ignores the self-closing flag on non-void elements.
         self.handle_starttag(tag, attrs)
 
+    def _in_text_only(self) -> bool:
+        return bool(self.stack) and self.stack[-1].tag in TEXT_ONLY
+
+    def set_cdata_mode(self, elem: str, **options) -> None:
+        if not self._in_text_only():  # a script tag in a title starts no script
+            super().set_cdata_mode(elem, **options)
+
     def handle_starttag(self, tag: str, attrs) -> None:
+        if self._in_text_only():
+            self.handle_data(self.get_starttag_text() or "")
+            return
         self._flush()
         a = self._attrs(attrs)
         if tag in P_CLOSERS:
@@ -265,11 +281,21 @@ class PageScanner(HTMLParser):
         self.stack.append(el)
 
     def handle_endtag(self, tag: str) -> None:
+        if self._in_text_only() and tag != self.stack[-1].tag:
+            self.handle_data(f"</{tag}>")
+            return
         if tag in ("html", "body", "br"):
             return
         i = self._find_open(tag) if tag == "p" else self._find_any(tag)
         if i < 0:
             return
+        inline = tag not in P_CLOSERS and tag not in SCOPE_STOP
+        if inline and any(el.tag in P_CLOSERS or el.tag in SCOPE_STOP for el in self.stack[i + 1 :]):
+            # An inline end tag never closes a block that was opened inside.
+            if tag in FORMATTING:
+                self._flush()
+                self._leave(self.stack.pop(i))
+            return
         self._flush()
         self._pop_through(i)
 

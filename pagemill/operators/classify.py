@@ -1,77 +1,45 @@
 """Category rules: ordered term rules over a body or a breadcrumb.
 
-Rules are a small parameter table.  They are compiled on the driver into one
-``CASE WHEN`` chain (first rule by priority wins, rule order beats position in
-the text), so classifying a page is a single pass of built-in string tests
-inside whole-stage codegen, with no join and no fan-out per term.  A rule
-table too large to inline is applied instead as a broadcast-free join of
-pages and exploded terms followed by a min-priority aggregate.
+The rules of a rule set form one array in order of priority.  Each page gets
+the array of its site's rule set, and a fold over it finds the first rule with
+a hit (rule order beats position in the text).  A page stays one row however
+many rules there are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above this many (rule, term) pairs the rules are joined instead of inlined.
-MAX_INLINE_TERMS = 4000
-
-
-def load_rules(category_rules: DataFrame) -> list[dict] | None:
-    """Distinct rules sorted by (rule_set, priority), or None when too many to inline."""
-    rows = (
-        category_rules.dropDuplicates(["rule_set", "priority"])
-        .select("rule_set", "priority", "label", "terms", "padded", F.size("terms").alias("n"))
-        .orderBy("rule_set", "priority")
-        .limit(MAX_INLINE_TERMS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_INLINE_TERMS or sum(max(r["n"], 0) for r in rows) > MAX_INLINE_TERMS:
-        return None
-    return [r.asDict() for r in rows]
-
-
-def term_hit(text: Column, term: str, padded: bool) -> Column:
-    """Case-sensitive test; padded terms need an ASCII space on both sides."""
-    needle = f" {term} " if padded else term
-    return F.instr(text, needle) > 0
 
+def rule_arrays(category_rules: DataFrame) -> DataFrame:
+    """(rule_set, rules): per rule set its rules (priority, label, needles) in order.
 
-def rule_label(text: Column, rule_set: Column, rules: list[dict], value: str = "label") -> Column:
-    """``value`` (label or priority) of the first rule by priority within
-    ``rule_set`` with a hit; null if none."""
-    expr = None
-    for r in rules:
-        terms = [t for t in (r["terms"] or []) if t is not None]
-        if not terms:
-            continue
-        hit = reduce(lambda a, b: a | b, [term_hit(text, t, bool(r["padded"])) for t in terms])
-        cond = (rule_set == F.lit(r["rule_set"])) & hit
-        out = F.lit(r[value])
-        expr = F.when(cond, out) if expr is None else expr.when(cond, out)
-    return expr if expr is not None else F.lit(None).cast("int" if value == "priority" else "string")
-
-
-def rule_label_by_join(
-    pages: DataFrame, text_col: str, rule_set_col: str, category_rules: DataFrame
-) -> DataFrame:
-    """Fallback for very large rule tables: returns (page_id, rule_label)."""
-    terms = (
-        category_rules.dropDuplicates(["rule_set", "priority"])
-        .select("rule_set", "priority", "label", "padded", F.explode("terms").alias("term"))
-        .where(F.col("term").isNotNull())
+    A needle is what the text must contain, case-sensitively: the term, with
+    an ASCII space on both sides when the rule is padded.
+    """
+    needles = F.transform(
+        F.array_distinct(F.array_compact("terms")),
+        lambda term: F.when(F.col("padded"), F.concat(F.lit(" "), term, F.lit(" "))).otherwise(term),
     )
-    p = pages.select("page_id", F.col(rule_set_col).alias("rule_set"), F.col(text_col).alias("text"))
-    hits = p.join(terms, "rule_set").where(
-        F.when(
-            F.col("padded"),
-            F.instr(F.col("text"), F.concat(F.lit(" "), F.col("term"), F.lit(" "))) > 0,
-        ).otherwise(F.instr(F.col("text"), F.col("term")) > 0)
+    rules = category_rules.dropDuplicates(["rule_set", "priority"]).select(
+        "rule_set", F.struct("priority", "label", needles.alias("needles")).alias("rule")
     )
-    return hits.groupBy("page_id").agg(
-        F.min(F.struct("priority", "label")).getField("label").alias("rule_label")
+    return rules.groupBy("rule_set").agg(F.array_sort(F.collect_list("rule")).alias("rules"))
+
+
+def first_hit(text: Column, rules: Column) -> Column:
+    """(priority, label) of the first rule with a needle in ``text``; null if none."""
+    return F.aggregate(
+        rules,
+        F.lit(None).cast("struct<priority:int,label:string>"),
+        lambda found, rule: F.coalesce(
+            found,
+            F.when(
+                F.exists(rule["needles"], lambda needle: F.contains(text, needle)),
+                F.struct(rule["priority"].alias("priority"), rule["label"].alias("label")),
+            ),
+        ),
     )
 
 
@@ -85,25 +53,16 @@ def category_input(content: Column, crumbs: Column, mode: Column) -> Column:
 
 
 def with_category(pages: DataFrame, category_rules: DataFrame) -> DataFrame:
-    """Add ``rule_text``, ``rule_label`` and ``category`` by each site's category mode.
+    """Add ``category`` by each site's category mode.
 
     Needs ``content``, ``crumbs`` and the profile columns ``category_mode``,
     ``rule_set``, ``category_fixed`` and ``category_default``.
     """
-    pages = pages.withColumn(
-        "rule_text", category_input(F.col("content"), F.col("crumbs"), F.col("category_mode"))
-    )
-    rules = load_rules(category_rules)
-    if rules is not None:
-        pages = pages.withColumn(
-            "rule_label",
-            F.when(F.col("rule_text").isNotNull(), rule_label(F.col("rule_text"), F.col("rule_set"), rules)),
-        )
-    else:
-        labels = rule_label_by_join(pages.where(F.col("rule_text").isNotNull()), "rule_text", "rule_set", category_rules)
-        pages = pages.join(labels, "page_id", "left")
+    text = category_input(F.col("content"), F.col("crumbs"), F.col("category_mode"))
+    pages = pages.withColumn("_text", text).join(rule_arrays(category_rules), "rule_set", "left")
+    label = first_hit(F.col("_text"), F.col("rules"))["label"]
     return pages.withColumn(
         "category",
         F.when(F.col("category_mode") == "fixed", F.coalesce(F.col("category_fixed"), F.lit("")))
-        .otherwise(F.coalesce(F.col("rule_label"), F.col("category_default"), F.lit(""))),
-    )
+        .otherwise(F.coalesce(label, F.col("category_default"), F.lit(""))),
+    ).drop("_text", "rules")

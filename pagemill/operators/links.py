@@ -2,9 +2,8 @@
 
 Links come out of the same page scan as the article fields (already resolved
 against the page URL); filtering, routing and de-duplication are built-in
-expressions.  URL rules are a small parameter table compiled on the driver
-into one ordered ``CASE WHEN`` of literal Java regexes (each compiled once per
-task), falling back to a join when the table is too large to inline.
+expressions.  Each link gets its site's URL rules as one ordered array, and a
+fold over it finds the winning rule, so a link stays one row.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from pagemill.functions.text import host_allowed, url_host, url_key, url_path
 MEDIA_EXTENSIONS = ("jpg", "jpeg", "png", "gif", "webp", "svg", "pdf", "mp3", "mp4", "zip")
 _MEDIA_RE = r"(?i)\.(" + "|".join(MEDIA_EXTENSIONS) + r")$"
 
-MAX_INLINE_RULES = 2000
-
 ROUTE_TYPE = "struct<rule_no:int,is_article:boolean,follow:boolean>"
 
 
@@ -51,53 +48,45 @@ def filter_domains(links: DataFrame, site_profiles: DataFrame, keep: bool = True
     return df.select(*cols)
 
 
-def load_url_rules(url_rules: DataFrame) -> list[dict] | None:
-    rows = (
+def with_site_rules(df: DataFrame, site_col: str, url_rules: DataFrame) -> DataFrame:
+    """Add ``url_rules``: the site's rules in order of rule_no; null for a site without rules."""
+    rule = F.struct("rule_no", "allow", "deny", "is_article", "follow")
+    rules = (
         url_rules.dropDuplicates(["site", "rule_no"])
-        .orderBy("site", "rule_no")
-        .limit(MAX_INLINE_RULES + 1)
-        .collect()
+        .groupBy(F.col("site").alias("_rule_site"))
+        .agg(F.array_sort(F.collect_list(rule)).alias("url_rules"))
     )
-    if len(rows) > MAX_INLINE_RULES:
-        return None
-    return [r.asDict() for r in rows]
-
-
-def route_column(site: Column, url: Column, rules: list[dict]) -> Column:
-    """First rule (by rule_no within the site) whose allow regex finds a match
-    and none of whose deny regexes does; null when none matches."""
-    expr = None
-    for r in rules:
-        cond = (site == F.lit(r["site"])) & url.rlike(r["allow"])
-        for d in r["deny"] or []:
-            cond = cond & ~url.rlike(d)
-        val = F.struct(
-            F.lit(r["rule_no"]).cast("int").alias("rule_no"),
-            F.lit(r["is_article"]).alias("is_article"),
-            F.lit(r["follow"]).alias("follow"),
-        )
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr if expr is not None else F.lit(None).cast(ROUTE_TYPE)
-
-
-def with_route(df: DataFrame, site_col: str, url_col: str, url_rules: DataFrame, out: str = "route") -> DataFrame:
-    """Add ``out`` = struct(rule_no, is_article, follow) of the winning rule, or null."""
-    rules = load_url_rules(url_rules)
-    if rules is not None:
-        return df.withColumn(out, route_column(F.col(site_col), F.col(url_col), rules))
-    # Large rule tables: test each distinct (site, url) against its site's
-    # rules in a join and keep the lowest matching rule_no; the route depends
-    # on site and url only, so it is joined back on them.
-    r = url_rules.dropDuplicates(["site", "rule_no"]).withColumnRenamed("site", "_rsite")
-    pairs = df.select(F.col(site_col).alias("_s"), F.col(url_col).alias("_u")).distinct()
-    hits = (
-        pairs.join(r, F.col("_s") == F.col("_rsite"))
-        .where(F.regexp(F.col("_u"), F.col("allow")) & ~F.exists("deny", lambda d: F.regexp(F.col("_u"), d)))
-        .groupBy("_s", "_u")
-        .agg(F.min(F.struct("rule_no", "is_article", "follow")).alias(out))
+    return df.join(rules, F.col(site_col) == F.col("_rule_site"), "left").drop("_rule_site")
+
+
+def first_route(url: Column, rules: Column) -> Column:
+    """First rule whose allow regex finds a match and none of whose deny regexes
+    does; null when none matches."""
+    def matches(rule: Column) -> Column:
+        denied = F.exists(rule["deny"], lambda pattern: F.regexp(url, pattern))
+        return F.regexp(url, rule["allow"]) & ~F.coalesce(denied, F.lit(False))
+
+    return F.aggregate(
+        rules,
+        F.lit(None).cast(ROUTE_TYPE),
+        lambda found, rule: F.coalesce(
+            found,
+            F.when(matches(rule), F.struct(*[rule[c].alias(c) for c in ("rule_no", "is_article", "follow")])),
+        ),
     )
-    cond = (df[site_col] == hits["_s"]) & (df[url_col] == hits["_u"])
-    return df.join(hits, cond, "left").drop("_s", "_u")
+
+
+def with_route(df: DataFrame, site_col: str, url_col: str, url_rules: DataFrame) -> DataFrame:
+    """Add ``route`` = struct(rule_no, is_article, follow) of the winning rule, or null."""
+    ruled = with_site_rules(df, site_col, url_rules)
+    return ruled.withColumn("route", first_route(F.col(url_col), F.col("url_rules"))).drop("url_rules")
+
+
+def may_be_article(pages: DataFrame, url_rules: DataFrame) -> DataFrame:
+    """Pages whose winning rule says article, and all pages of sites without rules."""
+    ruled = with_site_rules(pages, "site", url_rules)
+    route = first_route(F.col("url"), F.col("url_rules"))
+    return ruled.where(F.col("url_rules").isNull() | route["is_article"]).drop("url_rules")
 
 
 def route_urls(links: DataFrame, url_rules: DataFrame) -> DataFrame:

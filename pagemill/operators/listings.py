@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Listing bodies look like ``{"list": [{"id": ...}, ...]}``.  They are parsed
 # as Variant values so that each entry is judged on its own: an entry that is
 # not an object, or whose id is missing, null, a boolean, an object or an
-# array, is skipped without invalidating the rest of the list.  A numeric id
-# keeps its JSON number text; a string id is used without quotes.
+# array, is skipped without invalidating the rest of the list.  Numeric ids are
+# put in quotes before parsing, which would turn 12.50 into 12.5.
+_NUMERIC_ID = r'(?<!\\)("id"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 _ID_TYPES = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
 
 
@@ -17,7 +18,8 @@ def listing_items(body: Column) -> Column:
     """``array<struct<id: string>>`` of the listed entries, null when the body
     is missing, is not JSON or has no ``list`` array.  Entries whose id is not
     a JSON number or string have a null id but keep their position."""
-    entries = F.try_variant_get(F.try_parse_json(body), "$.list", "array<variant>")
+    as_written = F.regexp_replace(body, _NUMERIC_ID, '$1"$2"')
+    entries = F.try_variant_get(F.try_parse_json(as_written), "$.list", "array<variant>")
 
     def entry(e: Column) -> Column:
         raw = F.try_variant_get(e, "$.id", "variant")

@@ -102,7 +102,6 @@ def select_nodes(pages: DataFrame, html_col: str = "html") -> DataFrame:
     ``time_class`` (nullable: pages of unprofiled sites still yield links).
     """
     spark = pages.sparkSession
-    pages = spread(pages)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if int(spark.conf.get(key, "10000")) > ARROW_BATCH_ROWS:
         spark.conf.set(key, str(ARROW_BATCH_ROWS))

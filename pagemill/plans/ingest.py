@@ -5,21 +5,23 @@ deduplicate against each other.  The survivor of a title is chosen with a
 min-over-struct aggregate rather than a window: the aggregate is partial per
 task, so a title shared by a huge number of pages is reduced before the
 shuffle instead of being sorted in one task.  Winners are then joined back on
-``page_id``, a uniformly spread key.
+the title.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions.text import epoch_seconds, host_allowed, url_host
+from pagemill.operators.fields import Cleanup
 from pagemill.operators.images import attach_images, chosen_fetches, render_image_tag
-from pagemill.operators.links import with_route
+from pagemill.operators.links import may_be_article
 from pagemill.operators.listings import expand_listing
-from pagemill.plans.pages import RUN_TS
+from pagemill.plans.pages import RUN_TS, page_fields
 from pagemill.sources.tables import Tables
 
 
@@ -87,53 +89,59 @@ def dedup_titles(fields: DataFrame, history: DataFrame, collation: str | None =
     return uncollated(firsts, collation)
 
 
-def candidate_flags(t: Tables, fields: DataFrame) -> DataFrame:
-    """Add ``candidate``: admitted status, allowed host, and an article URL.
+def candidate_fields(
+    t: Tables, run_ts: datetime = RUN_TS, cleanups: Mapping[str, Cleanup] | None = None
+) -> DataFrame:
+    """Fields of the candidate pages: admitted status, allowed host, and an article URL.
 
     An article URL is one whose first matching URL rule has ``is_article``;
     for a site without URL rules it is a detail URL named by its listings.
+    Status, host and URL rules are tested before the HTML is scanned.  The
+    listed URLs, which grow with the data, are joined to the extracted fields,
+    so that no page body is shuffled for them.
     """
-    df = fields.withColumn("_host_ok", host_allowed(url_host(F.col("url")), F.col("allowed_domains")))
-    df = with_route(df, "site", "url", t.url_rules)
-    ruled = t.url_rules.select("site").distinct().withColumn("_has_rules", F.lit(True))
+    def keep(pages: DataFrame) -> DataFrame:
+        allowed = host_allowed(url_host(F.col("url")), F.col("allowed_domains"))
+        return may_be_article(pages.where(F.col("admitted") & allowed), t.url_rules)
+
+    fields = page_fields(t, run_ts, cleanups, keep).drop("body_nodes", "links")
+    ruled = t.url_rules.select("site").distinct().withColumn("_ruled", F.lit(True))
     listed = (
         expand_listing(t.listings, t.site_profiles, in_range_only=True)
         .select("site", "url").distinct().withColumn("_listed", F.lit(True))
     )
-    df = df.join(ruled, "site", "left").join(listed, ["site", "url"], "left")
-    article = F.when(
-        F.col("_has_rules").isNotNull(), F.coalesce(F.col("route.is_article"), F.lit(False))
-    ).otherwise(F.col("_listed").isNotNull())
-    return df.withColumn(
-        "candidate", F.col("admitted") & F.col("_host_ok") & article
-    ).drop("_host_ok", "_has_rules", "_listed")
+    return (
+        fields.join(ruled, "site", "left").join(listed, ["site", "url"], "left")
+        .where(F.col("_ruled") | F.col("_listed"))
+        .drop("_ruled", "_listed")
+    )
 
 
 def outcomes(cands: DataFrame, history: DataFrame, collation: str | None = None) -> DataFrame:
-    """Add ``known``, ``won`` and ``outcome`` (invalid, duplicate, inserted).
+    """Add ``known``, ``won``, ``title_winner_site`` and ``outcome`` (invalid, duplicate, inserted).
 
-    Titles compare exactly unless a ``collation`` is given.
+    Titles compare exactly unless a ``collation`` is given.  Only valid rows
+    take part in the title joins: many invalid pages share an empty title.
     """
-    df = mark_known(collated(cands, collation), collated(history, collation))
-    fresh = df.where(F.col("valid") & ~F.col("known")).select("page_id", "site", "target_table", "title", "fetched_at")
-    firsts = first_arrivals(fresh)
+    valid = cands.where(F.col("valid"))
+    df = mark_known(collated(valid, collation), collated(history, collation))
+    fresh = df.where(~F.col("known")).select("page_id", "site", "target_table", "title", "fetched_at")
     # One join on the title key tells every row whether it won and which site
     # won its title (for cross-site counts); both sides are already
     # partitioned on that key by the history join and the aggregate.
-    df = df.join(
-        firsts.select(
-            "target_table", "title", F.col("page_id").alias("_winner"), F.col("site").alias("title_winner_site")
-        ),
-        ["target_table", "title"], "left",
+    winners = first_arrivals(fresh).select(
+        "target_table", "title", F.col("page_id").alias("_winner"), F.col("site").alias("title_winner_site")
     )
+    df = df.join(winners, ["target_table", "title"], "left")
     df = df.withColumn("won", F.coalesce(F.col("page_id") == F.col("_winner"), F.lit(False))).drop("_winner")
-    df = uncollated(df, collation)
-    return df.withColumn(
-        "outcome",
-        F.when(~F.col("valid"), F.lit("invalid"))
-        .when(F.col("known") | ~F.col("won"), F.lit("duplicate"))
-        .otherwise(F.lit("inserted")),
+    df = uncollated(df, collation).withColumn(
+        "outcome", F.when(F.col("known") | ~F.col("won"), F.lit("duplicate")).otherwise(F.lit("inserted"))
+    )
+    invalid = cands.where(~F.col("valid")).select(
+        "*", F.lit(False).alias("known"), F.lit(None).cast("string").alias("title_winner_site"),
+        F.lit(False).alias("won"), F.lit("invalid").alias("outcome"),
     )
+    return df.unionByName(invalid)
 
 
 def inserted_articles(outc: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pagemill import session as sess
 from pagemill.operators import listings as ls
 from pagemill.plans import ingest as ing
-from pagemill.plans.pages import stored_fields
 from pagemill.sources import sinks
 from pagemill.sources.tables import Tables
 
@@ -54,10 +53,11 @@ def listing_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -
     t = Tables(spark, root)
     out = out_dir or sess.new_run_dir(spark, "listing")
     ls.empty_listing_pages(t.listings, t.site_profiles).write.mode("overwrite").parquet(f"{out}/empty_listings")
-    fields = stored_fields(t)
-    cands = ing.candidate_flags(t, fields).where(F.col("candidate"))
-    outc = ing.outcomes(cands, ing.read_history(t.known_titles))
-    listing_sites = t.site_profiles.where(F.col("listing_template").isNotNull()).select("site")
+    listing_sites = t.site_profiles.where(F.col("listing_template").isNotNull()).select("site", "target_table")
+    # Only sites that share a target table with a listing site can take a title from it.
+    rivals = t.site_profiles.join(listing_sites.select("target_table"), "target_table", "left_semi")
+    fields = sess.materialize(ing.candidate_fields(t.with_table(site_profiles=rivals)), "candidates")
+    outc = ing.outcomes(fields, ing.read_history(t.known_titles))
     ins = ing.inserted_articles(outc).join(listing_sites, "site", "left_semi")
     rows = ing.with_thumbid(fields.join(ins.select("page_id"), "page_id"), ing.image_sources(t, fields))
     sinks.append_new(ing.to_plain_rows(rows), f"{out}/plain", ["target_table", "title"], "target_table")

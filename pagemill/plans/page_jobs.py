@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagemill import session as sess
 from pagemill.functions.text import strip_ws, url_key
+from pagemill.operators.classify import first_hit, rule_arrays
 from pagemill.plans.pages import RUN_TS, page_fields, with_html
 from pagemill.sources import captures as cap
 from pagemill.sources.tables import Tables
@@ -184,19 +185,14 @@ def _demojize_udf(pairs: list[tuple[str, str]]):
     return F.pandas_udf(run, "content string, replaced int")
 
 
-MAX_EMOJI_NAMES = 100_000
-
-
 def demojize_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Replace each emoji by its name, longest match first, scanning left to right.
 
-    The name table is a bounded parameter table (checked), shipped inside the
+    The name table holds at most one row per emoji; it is shipped inside the
     UDF; the replacement itself is a compiled alternation run per Arrow batch.
     """
     t = Tables(spark, root)
-    rows = t.emoji_names.where(F.col("emoji").isNotNull() & (F.col("emoji") != "")).limit(MAX_EMOJI_NAMES + 1).collect()
-    if len(rows) > MAX_EMOJI_NAMES:
-        raise ValueError("emoji name table exceeds the supported size")
+    rows = t.emoji_names.where(F.col("emoji").isNotNull() & (F.col("emoji") != "")).collect()
     udf = _demojize_udf([(r["emoji"], r["name"]) for r in rows])
     f = with_html(page_fields(t, RUN_TS))
     return f.select("page_id", udf(F.col("content")).alias("d")).select("page_id", "d.content", "d.replaced")
@@ -300,43 +296,50 @@ def crawl_status_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-
 def rule_term_hits(spark: SparkSession, root: str) -> DataFrame:
     """Per term of each body rule set in use: pages whose body it hits, and
     pages its rule decided.
 
-    The rule table is small and inlined: one pass over the pages computes a
-    hit count per term and a decided count per rule as aggregate columns
-    (partial per task), and the single result row is unpivoted into one row
-    per term.  Pages are never multiplied by terms.
+    Each page lists the needles found in its body and, without a needle, the
+    rule that decided it.  They are counted, gathered per rule, and joined to
+    the rule table, which supplies the terms without a hit.
     """
-    from pagemill.operators.classify import load_rules, rule_label, term_hit
-
     t = Tables(spark, root)
-    f = _fields(spark, root).where(F.col("category_mode") == "body_rules")
-    used = {r["rule_set"] for r in t.site_profiles.where(F.col("category_mode") == "body_rules")
-            .select("rule_set").distinct().collect()}
-    rules = [r for r in (load_rules(t.category_rules) or []) if r["rule_set"] in used]
-    f = f.withColumn("_decided", rule_label(F.col("content"), F.col("rule_set"), rules, "priority"))
-    aggs, meta = [], []
-    for r in rules:
-        in_set = F.col("rule_set") == F.lit(r["rule_set"])
-        decided = F.count_if(in_set & (F.col("_decided") == F.lit(r["priority"])))
-        for term in dict.fromkeys(x for x in (r["terms"] or []) if x is not None):
-            i = len(meta)
-            aggs.append(F.count_if(in_set & term_hit(F.col("content"), term, bool(r["padded"]))).alias(f"h{i}"))
-            aggs.append(decided.alias(f"d{i}"))
-            meta.append((r["rule_set"], r["priority"], term))
-    schema = "rule_set string, priority int, term string, pages bigint, decided bigint"
-    if not meta:
-        return spark.createDataFrame([], schema)
-    row = f.agg(*aggs)
-    entries = [
-        F.struct(F.lit(rs).alias("rule_set"), F.lit(p).cast("int").alias("priority"), F.lit(term).alias("term"),
-                 F.col(f"h{i}").cast("bigint").alias("pages"), F.col(f"d{i}").cast("bigint").alias("decided"))
-        for i, (rs, p, term) in enumerate(meta)
-    ]
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    in_use = t.site_profiles.where(F.col("category_mode") == "body_rules").select("rule_set").distinct()
+    rules = rule_arrays(t.category_rules).join(in_use, "rule_set", "left_semi")
+    pages = _fields(spark, root).where(F.col("category_mode") == "body_rules").select("rule_set", "content")
+
+    def found(rule):
+        hits = F.filter(rule["needles"], lambda needle: F.contains(F.col("content"), needle))
+        return F.transform(hits, lambda needle: F.struct(rule["priority"].alias("priority"), needle.alias("needle")))
+
+    decided = F.struct(
+        first_hit(F.col("content"), F.col("rules"))["priority"].alias("priority"),
+        F.lit(None).cast("string").alias("needle"),
+    )
+    counts = (
+        pages.join(rules, "rule_set")
+        .select("rule_set", F.explode(F.concat(F.flatten(F.transform("rules", found)), F.array(decided))).alias("hit"))
+        .groupBy("rule_set", "hit.priority", "hit.needle").agg(F.count("*").alias("n"))
+        .groupBy("rule_set", "priority").agg(
+            F.max(F.when(F.col("needle").isNull(), F.col("n"))).alias("decided"),
+            F.map_from_entries(
+                F.collect_list(F.when(F.col("needle").isNotNull(), F.struct("needle", "n")))
+            ).alias("hits"),
+        )
+    )
+    terms = (
+        t.category_rules.dropDuplicates(["rule_set", "priority"]).join(in_use, "rule_set", "left_semi")
+        .join(counts, ["rule_set", "priority"], "left")
+        .select("rule_set", "priority", "padded", "decided", "hits",
+                F.explode(F.array_distinct(F.array_compact("terms"))).alias("term"))
+    )
+    needle = F.when(F.col("padded"), F.concat(F.lit(" "), F.col("term"), F.lit(" "))).otherwise(F.col("term"))
+    return terms.select(
+        "rule_set", "priority", "term",
+        F.coalesce(F.try_element_at("hits", needle), F.lit(0)).cast("bigint").alias("pages"),
+        F.coalesce("decided", F.lit(0)).cast("bigint").alias("decided"),
+    )
 
 
 def validate_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -406,22 +409,16 @@ def validate_profiles(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-MAX_RULES_CHECKED = 100_000
-
-
 def _invalid_patterns(spark: SparkSession, url_rules: DataFrame) -> DataFrame | None:
     """Rules whose allow or deny pattern does not compile as a Java regex.
 
-    The rule table is a bounded parameter table; patterns are compiled on the
-    driver with the JVM's own regex engine, the one the routing uses.
+    Patterns arrive one partition at a time and are compiled on the driver
+    with the JVM's own regex engine, the one the routing uses.
     """
     pats = url_rules.select("site", F.explode(F.array_union(F.array("allow"), F.coalesce("deny", F.array().cast("array<string>")))).alias("pattern"))
-    rows = pats.distinct().limit(MAX_RULES_CHECKED + 1).collect()
-    if len(rows) > MAX_RULES_CHECKED:
-        raise ValueError("url rule table exceeds the supported size")
     jpat = spark.sparkContext._jvm.java.util.regex.Pattern
     bad = []
-    for row in rows:
+    for row in pats.distinct().toLocalIterator():
         try:
             jpat.compile(row["pattern"])
         except Exception:

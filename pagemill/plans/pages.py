@@ -9,7 +9,7 @@ dedup shuffle carries extracted text only.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -28,8 +28,7 @@ RUN_TS = datetime(2024, 2, 6, 12, 0, 0, tzinfo=timezone.utc)
 FIELD_COLUMNS = [
     "page_id", "site", "url", "fetched_at", "status", "admitted", "has_html", "html_not_null",
     "target_table", "layout", "be_from", "title", "keyword", "description", "img_src",
-    "content", "author", "release_time", "time_from_page", "crumbs", "category", "rule_text",
-    "rule_label", "title_len", "content_len", "valid", "body_nodes", "links",
+    "content", "author", "release_time", "time_from_page", "crumbs", "category", "title_len", "content_len", "valid", "body_nodes", "links",
 ]
 
 # Profile columns carried next to the fields for later steps.
@@ -39,12 +38,18 @@ PROFILE_CARRY = [
 ]
 
 
-def page_fields(t: Tables, run_ts: datetime = RUN_TS, cleanups: Mapping[str, Cleanup] | None = None) -> DataFrame:
+def page_fields(
+    t: Tables,
+    run_ts: datetime = RUN_TS,
+    cleanups: Mapping[str, Cleanup] | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """One row per distinct page_id of a profiled site, with every extracted field.
 
     Pages with a missing or empty body (timeouts included) are kept with
     empty fields; ``has_html`` tells them apart.  ``cleanups`` are extra
-    ``Column -> Column`` functions per field (see ``extract_fields``).
+    ``Column -> Column`` functions per field (see ``extract_fields``).  ``keep``
+    narrows the captures, profile columns included, before their HTML is scanned.
     """
     caps = t.captures.select("page_id", "site", "url", "status", "timed_out", "fetched_at", "html")
     # Spread a small input over the cores before the profile columns are added.
@@ -57,6 +62,8 @@ def page_fields(t: Tables, run_ts: datetime = RUN_TS, cleanups: Mapping[str, Cle
     df = df.withColumn("html_not_null", F.col("html").isNotNull())
     df = df.withColumn("status", effective_status(F.col("status"), F.col("timed_out")))
     df = df.withColumn("admitted", admitted(F.col("status")))
+    if keep:
+        df = keep(df)
     df = select_nodes(df, "_html")
     df = extract_fields(df, run_ts, cleanups)
     df = with_category(df, t.category_rules)
@@ -65,7 +72,7 @@ def page_fields(t: Tables, run_ts: datetime = RUN_TS, cleanups: Mapping[str, Cle
         (F.col("title_len") >= 1)
         & (F.col("content_len") >= F.coalesce(F.col("min_content"), F.lit(0)))
         & (F.col("category") != ""),
-    )
+    ).withColumn("valid", F.coalesce(F.col("valid"), F.lit(False)))
     df = df.withColumn("body_nodes", F.col("nodes.body_nodes")).withColumn("links", F.col("nodes.links"))
     cols = FIELD_COLUMNS + [c for c in PROFILE_CARRY if c not in FIELD_COLUMNS]
     return df.select(*cols).dropDuplicates(["page_id"])

@@ -35,12 +35,14 @@ SELECT DISTINCT final_url, '20240206/' || md5(final_url) || '.jpg' AS image_key
 # Lazy views of one run (no writes)
 # ---------------------------------------------------------------------------
 
-def _run(spark: SparkSession, root: str, run_ts: datetime = RUN_TS):
+def _run(spark: SparkSession, root: str, texts: bool = False):
+    """Tables, stored candidate pages and their outcomes; article texts only with ``texts``."""
     t = Tables(spark, root)
-    fields = stored_fields(t, run_ts)
-    cands = ing.candidate_flags(t, fields).where(F.col("candidate"))
-    outc = ing.outcomes(cands, ing.read_history(t.known_titles))
-    return t, fields, outc
+    fields = ing.candidate_fields(t)
+    if not texts:
+        fields = fields.drop("content", "description", "crumbs")
+    fields = sess.materialize(fields, "candidates")
+    return t, fields, ing.outcomes(fields, ing.read_history(t.known_titles))
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -264,12 +266,12 @@ def render_image_tag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def to_cms_rows(spark: SparkSession, root: str) -> DataFrame:
-    t, fields, outc = _run(spark, root)
+    t, fields, outc = _run(spark, root, texts=True)
     return ing.to_cms_rows(_article_rows(t, fields, outc)).select(*ing.CMS_COLUMNS)
 
 
 def to_plain_rows(spark: SparkSession, root: str) -> DataFrame:
-    t, fields, outc = _run(spark, root)
+    t, fields, outc = _run(spark, root, texts=True)
     return ing.to_plain_rows(_article_rows(t, fields, outc)).select(*ing.PLAIN_COLUMNS)
 
 
@@ -306,9 +308,7 @@ def run_ingest(
     if prior is not None:
         history = history.unionByName(prior.select("target_table", "title")).distinct()
 
-    fields = page_fields(t, run_ts, cleanups)
-    cands = ing.candidate_flags(t, fields).where(F.col("candidate")).drop("route", "links", "body_nodes")
-    cands.write.mode("overwrite").parquet(paths["work"])
+    ing.candidate_fields(t, run_ts, cleanups).write.mode("overwrite").parquet(paths["work"])
     cands = spark.read.parquet(paths["work"])
 
     outc = ing.outcomes(cands, history, collation)

@@ -36,14 +36,16 @@ def distinct_pages(captures: DataFrame, *cols: str) -> DataFrame:
 
 def read_captures(captures: DataFrame) -> DataFrame:
     """Effective status and body size per distinct page."""
-    pages = distinct_pages(captures, "site", "url", "status", "timed_out", "fetched_at", "html")
-    return pages.select(
+    # The size is taken in the scan, so no page body is shuffled.
+    chars = F.length(effective_html(F.col("html"), F.col("timed_out"))).cast("bigint")
+    sized = captures.withColumn("html_chars", chars)
+    return distinct_pages(sized, "site", "url", "status", "timed_out", "fetched_at", "html_chars").select(
         "page_id",
         "site",
         "url",
         effective_status(F.col("status"), F.col("timed_out")).alias("status"),
         "fetched_at",
-        F.length(effective_html(F.col("html"), F.col("timed_out"))).cast("bigint").alias("html_chars"),
+        "html_chars",
     )
 
 

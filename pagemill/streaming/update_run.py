@@ -62,15 +62,16 @@ def _process_batch(
     out_acc, out_outc = f"{out_dir}/{ACCEPTED}", f"{out_dir}/{OUTCOMES}"
     prior = _earlier(spark, out_acc, batch_id)
     seen = _earlier(spark, out_outc, batch_id)
-    fields = page_fields(t.with_table(captures=batch), run_ts).drop("body_nodes", "links")
+    of_batch = t.with_table(captures=batch)
+    extract = ing.candidate_fields if articles_only else page_fields
+    fields = extract(of_batch, run_ts).drop("body_nodes", "links")
     if seen is not None:
         fields = fields.join(seen.select("page_id"), "page_id", "left_anti")
     fields = sess.materialize(fields, "batch-fields")
-    rows = ing.candidate_flags(t, fields).where(F.col("candidate")) if articles_only else fields
     history = ing.read_history(t.known_titles)
     if prior is not None:
         history = history.unionByName(prior.select("target_table", "title")).distinct()
-    outc = ing.outcomes(rows, history).select(
+    outc = ing.outcomes(fields, history).select(
         "page_id", "site", "target_table", "title", "url", "category", "fetched_at", "outcome", "valid",
     )
     # Folders named batch_id=<id> are partitions: reading the root yields a batch_id column.

@@ -12,6 +12,7 @@ import pytest
 
 import brute
 from conftest import table_dirs
+from pagemill.operators.classify import with_category
 from pagemill.plans.pages import page_fields
 from pagemill.sources.tables import Tables
 
@@ -55,15 +56,18 @@ def test_fields_are_exercised(both):
     assert e.valid.sum() > 0 and (~e.valid).sum() > 0
 
 
-def test_category_rule_join_fallback_matches_inline(spark, monkeypatch):
-    from conftest import SF001
-    from pagemill.operators import classify
-
-    t = Tables(spark, SF001)
-    inline = {(r.page_id, r.category) for r in page_fields(t).select("page_id", "category").collect()}
-    monkeypatch.setattr(classify, "MAX_INLINE_TERMS", 0)
-    joined = {(r.page_id, r.category) for r in page_fields(t).select("page_id", "category").collect()}
-    assert joined == inline
+def test_first_category_rule_wins_among_thousands_of_terms(spark):
+    rules = spark.createDataFrame(
+        [("r", 2, "late", ["gold"], False), ("r", 1, "early", [f"term{i}" for i in range(5000)], True),
+         ("r", 3, "none", [], False)],
+        "rule_set string, priority int, label string, terms array<string>, padded boolean",
+    )
+    pages = spark.createDataFrame(
+        [(1, "gold and term4999 here", "r"), (2, "gold and term4999", "r"), (3, "Gold", "r"), (4, "gold", None)],
+        "page_id int, content string, rule_set string",
+    ).selectExpr("*", "array('x') crumbs", "'body_rules' category_mode", "'' category_fixed", "'default' category_default")
+    got = {r.page_id: r.category for r in with_category(pages, rules).collect()}
+    assert got == {1: "early", 2: "late", 3: "default", 4: "default"}
 
 
 def test_cleanups_reach_the_gate(spark):

@@ -167,3 +167,14 @@ def test_links_keep_an_empty_query_or_fragment():
         "https://site.example/x?", "https://site.example/y#", "https://site.example/dir/page?",
         "https://site.example/dir/page?q=1#top", "https://site.example/z?a=1#", "https://site.example/dir/b",
     ]
+
+
+def test_inline_end_tag_leaves_blocks_open():
+    assert scan(f'<div class="{BODY}"><b><p>one</b>two</p></div><p>out')["body_nodes"] == ["one", "two"]
+    assert scan(f'<div class="{BODY}"><span><p>one</span>two</p></div><p>out')["body_nodes"] == ["onetwo"]
+    assert scan(f'<b><div class="{BODY}"></b><p>in</p></div><p>out')["body_nodes"] == ["in"]
+
+
+def test_tags_in_title_and_textarea_are_text():
+    found = scan("<title>a <h1>no</h1> <script> b</title><textarea><h1>no</h1></textarea><h1>yes</h1>")
+    assert found["h1"] == "yes"

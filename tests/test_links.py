@@ -8,6 +8,7 @@ import pytest
 import brute
 from conftest import SF001, table_dirs
 from pagemill.functions.html import scan_page
+from pagemill.operators import links as lk
 from pagemill.plans import link_jobs
 
 
@@ -93,12 +94,14 @@ def test_drop_seen_urls_matches_pandas(spark):
     assert got == expected
 
 
-def test_rule_join_fallback_matches_inline_routing(spark, monkeypatch):
-    from pagemill.operators import links as lk
-
-    rules = spark.read.parquet(f"{SF001}/url_rules.parquet")
-    links = link_jobs.filter_domains(spark, SF001).select("page_id", "pos", "site", "dst_url")
-    inline = {tuple(r) for r in lk.route_urls(links, rules).collect()}
-    monkeypatch.setattr(lk, "MAX_INLINE_RULES", 0)
-    joined = {tuple(r) for r in lk.route_urls(links, rules).collect()}
-    assert joined == inline and len(inline) > 0
+def test_first_matching_rule_wins_among_thousands(spark):
+    rules = [("s", n, f"/page{n}$", [], True, False) for n in range(1, 5001)]
+    rules += [("s", 5001, "/page", ["/page9999$"], False, True)]
+    rules = spark.createDataFrame(
+        rules, "site string, rule_no int, allow string, deny array<string>, is_article boolean, follow boolean"
+    )
+    urls = [("s", "http://s/page7"), ("s", "http://s/page5000"), ("s", "http://s/page6000"),
+            ("s", "http://s/page9999"), ("other", "http://s/page7")]
+    links = spark.createDataFrame([(i, i, *u) for i, u in enumerate(urls)], "page_id long, pos int, site string, dst_url string")
+    got = {r.page_id: (r.rule_no, r.is_article, r.follow) for r in lk.route_urls(links, rules).collect()}
+    assert got == {0: (7, True, False), 1: (5000, True, False), 2: (5001, False, True)}

@@ -79,3 +79,9 @@ def test_orphan_listing_ids_are_uncaptured(spark):
     orphans = listing_jobs.orphan_listing_ids(spark, SF001).collect()
     captured = {(r.site, r.url) for r in spark.read.parquet(f"{SF001}/captures.parquet").select("site", "url").collect()}
     assert orphans and all((r.site, r.url) not in captured and r.mentions >= 1 for r in orphans)
+
+
+def test_numeric_ids_are_kept_as_written(spark):
+    body = '{"list": [{"id": 12.50}, {"id" : 1e3 , "n": 1}, {"id": "0\\"id\\": 1.0,"}, {"id": -0.0}, {"id": true}, 5]}'
+    row = spark.createDataFrame([(body,)], "body string").select(ls.listing_items("body").alias("i")).first()
+    assert [e and e["id"] for e in row.i] == ["12.50", "1e3", '0"id": 1.0,', "-0.0", None, None]

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 import brute
-from conftest import table_dirs
+from conftest import SF001, table_dirs
 from pagemill import session as sess
 from pagemill.plans import link_jobs, run_jobs
 
@@ -54,6 +54,16 @@ def test_latest_capture_per_url_and_remerge(spark, caps):
     assert rows() == first
 
 
+def test_captures_arriving_in_parts_count_once_each(spark, tmp_path):
+    whole = spark.read.parquet(f"{SF001}/captures.parquet")
+    parts = {"a": whole.where("page_id % 3 < 2"), "b": whole.where("page_id % 3 > 0")}
+    out = str(tmp_path / "out")
+    for name, part in parts.items():
+        part.write.parquet(str(tmp_path / name / "captures.parquet"))
+        merged = link_jobs.latest_capture_per_url(spark, str(tmp_path / name), out)
+    assert set(merged.collect()) == set(link_jobs.latest_capture_per_url(spark, SF001).collect())
+
+
 def test_approx_distinct_urls_within_bound(spark, caps):
     root, _ = caps
     raw = pd.read_parquet(f"{root}/captures.parquet", columns=["site", "url", "fetched_at"])
