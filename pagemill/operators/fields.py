@@ -36,16 +36,16 @@ def title_col() -> Column:
     )
 
 
-def keyword_col(title: Column) -> Column:
+def keywords_missing() -> Column:
+    """The page names no keywords, so its title stands in for them."""
     k = meta(F.col("keywords_meta"))
-    tk = F.replace(title, F.lit(" "), F.lit(","))
-    placeholder = F.col("keywords_placeholder")
-    return (
-        F.when(k.isNull(), tk)
-        .when(placeholder.isNotNull() & (k == placeholder), tk)
-        .when(k == "", F.when(F.col("keywords_empty_fallback"), tk).otherwise(F.lit("")))
-        .otherwise(k)
-    )
+    placeholder = F.coalesce(k == F.col("keywords_placeholder"), F.lit(False))
+    return k.isNull() | placeholder | ((k == "") & F.col("keywords_empty_fallback"))
+
+
+def keyword_col(title: Column) -> Column:
+    from_title = F.replace(title, F.lit(" "), F.lit(","))
+    return F.when(keywords_missing(), from_title).otherwise(meta(F.col("keywords_meta")))
 
 
 def description_col(title: Column) -> Column:

@@ -82,11 +82,9 @@ def with_route(df: DataFrame, site_col: str, url_col: str, url_rules: DataFrame)
     return ruled.withColumn("route", first_route(F.col(url_col), F.col("url_rules"))).drop("url_rules")
 
 
-def may_be_article(pages: DataFrame, url_rules: DataFrame) -> DataFrame:
-    """Pages whose winning rule says article, and all pages of sites without rules."""
-    ruled = with_site_rules(pages, "site", url_rules)
-    route = first_route(F.col("url"), F.col("url_rules"))
-    return ruled.where(F.col("url_rules").isNull() | route["is_article"]).drop("url_rules")
+def may_be_article(url: Column, rules: Column) -> Column:
+    """The winning rule says article, or the site has no rules."""
+    return rules.isNull() | F.coalesce(first_route(url, rules)["is_article"], F.lit(False))
 
 
 def route_urls(links: DataFrame, url_rules: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pagemill.functions.text import epoch_seconds, host_allowed, url_host
 from pagemill.operators.fields import Cleanup
 from pagemill.operators.images import attach_images, chosen_fetches, render_image_tag
-from pagemill.operators.links import may_be_article
+from pagemill.operators.links import may_be_article, with_site_rules
 from pagemill.operators.listings import expand_listing
 from pagemill.plans.pages import RUN_TS, page_fields
 from pagemill.sources.tables import Tables
@@ -102,7 +102,9 @@ def candidate_fields(
     """
     def keep(pages: DataFrame) -> DataFrame:
         allowed = host_allowed(url_host(F.col("url")), F.col("allowed_domains"))
-        return may_be_article(pages.where(F.col("admitted") & allowed), t.url_rules)
+        article = may_be_article(F.col("url"), F.col("url_rules"))
+        ruled = with_site_rules(pages, "site", t.url_rules)
+        return ruled.withColumn("_keep", F.col("admitted") & allowed & article).drop("url_rules")
 
     fields = page_fields(t, run_ts, cleanups, keep).drop("body_nodes", "links")
     ruled = t.url_rules.select("site").distinct().withColumn("_ruled", F.lit(True))

@@ -15,6 +15,7 @@ from pagemill.functions.text import strip_ws, url_key
 from pagemill.operators.classify import first_hit, rule_arrays
 from pagemill.plans.pages import RUN_TS, page_fields, with_html
 from pagemill.sources import captures as cap
+from pagemill.sources import responses
 from pagemill.sources.tables import Tables
 
 
@@ -69,6 +70,11 @@ def read_captures(spark: SparkSession, root: str) -> DataFrame:
     return cap.read_captures(Tables(spark, root).captures)
 
 
+def decode_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Text of the raw responses, decoded by their declared charset."""
+    return responses.decode_responses(Tables(spark, root).raw_responses)
+
+
 def filter_status(spark: SparkSession, root: str) -> DataFrame:
     """Whether each captured response is handed to parsing."""
     return cap.filter_status(Tables(spark, root).captures)

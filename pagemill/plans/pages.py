@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.operators.classify import with_category
-from pagemill.operators.fields import Cleanup, extract_fields
+from pagemill.operators.fields import Cleanup, extract_fields, keywords_missing
 from pagemill.operators.nodes import select_nodes, spread
 from pagemill.session import broadcast_if_small
 from pagemill.sources.captures import admitted, effective_html, effective_status
@@ -27,7 +27,7 @@ RUN_TS = datetime(2024, 2, 6, 12, 0, 0, tzinfo=timezone.utc)
 # Columns of the per-page field table.
 FIELD_COLUMNS = [
     "page_id", "site", "url", "fetched_at", "status", "admitted", "has_html", "html_not_null",
-    "target_table", "layout", "be_from", "title", "keyword", "description", "img_src",
+    "target_table", "layout", "be_from", "title", "keyword", "keyword_from_title", "description", "img_src",
     "content", "author", "release_time", "time_from_page", "crumbs", "category", "title_len", "content_len", "valid", "body_nodes", "links",
 ]
 
@@ -49,7 +49,8 @@ def page_fields(
     Pages with a missing or empty body (timeouts included) are kept with
     empty fields; ``has_html`` tells them apart.  ``cleanups`` are extra
     ``Column -> Column`` functions per field (see ``extract_fields``).  ``keep``
-    narrows the captures, profile columns included, before their HTML is scanned.
+    adds ``_keep`` to the captures joined to their profiles: only pages where
+    it is true are scanned and returned.
     """
     caps = t.captures.select("page_id", "site", "url", "status", "timed_out", "fetched_at", "html")
     # Spread a small input over the cores before the profile columns are added.
@@ -63,9 +64,15 @@ def page_fields(
     df = df.withColumn("status", effective_status(F.col("status"), F.col("timed_out")))
     df = df.withColumn("admitted", admitted(F.col("status")))
     if keep:
-        df = keep(df)
+        # Other pages go without their HTML past the scan, then out.  A filter
+        # right here would become a condition of the profile join, which then
+        # runs uncompiled and can fail to find the columns of the captures.
+        df = keep(df).withColumn("_html", F.when(F.col("_keep"), F.col("_html")))
     df = select_nodes(df, "_html")
+    if keep:
+        df = df.where("_keep")
     df = extract_fields(df, run_ts, cleanups)
+    df = df.withColumn("keyword_from_title", keywords_missing())
     df = with_category(df, t.category_rules)
     df = df.withColumn(
         "valid",

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill import session as sess
 from pagemill.operators.images import image_bodies, image_key as image_key_col, write_images as store_images
 from pagemill.operators.fields import Cleanup
+from pagemill.operators.numbering import number_rows
 from pagemill.plans import ingest as ing
 from pagemill.plans.pages import RUN_TS, page_fields, stored_fields, with_html
 from pagemill.sources import sinks
@@ -89,31 +90,10 @@ def inserted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_inserts(spark: SparkSession, root: str) -> DataFrame:
-    """Running number of each inserted article within its site, in arrival order.
-
-    The rows are range-partitioned on (site, fetched_at, page_id), so even a
-    site holding most rows is spread over many tasks.  Each task numbers its
-    rows per site; per-(site, partition) counts form a table of at most
-    partitions x sites rows whose running sums give each partition's offset.
-    The partition assignment is written once first, so both uses see the
-    same partition number for every row.
-    """
-    ins = inserted(spark, root).select("page_id", "site", "fetched_at")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    order = ["fetched_at", "page_id"]
-    parted = sess.materialize(
-        ins.repartitionByRange(n, "site", *order).withColumn("_part", F.spark_partition_id()),
-        "numbered",
-    )
-    local = parted.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("site", "_part").orderBy(*order))
-    )
-    counts = parted.groupBy("site", "_part").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("site").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return local.join(offsets.select("site", "_part", "_off"), ["site", "_part"]).select(
-        "page_id", "site", (F.col("_off") + F.col("_local")).cast("bigint").alias("seq"),
-        F.date_format("fetched_at", "yyyy.MM.dd-HH:mm:ss").alias("logged_at"),
+    """Running number of each inserted article within its site, in arrival order."""
+    rows = inserted(spark, root).select("page_id", "site", "fetched_at")
+    return number_rows(rows, "site", ["fetched_at", "page_id"], "seq").select(
+        "page_id", "site", "seq", F.date_format("fetched_at", "yyyy.MM.dd-HH:mm:ss").alias("logged_at")
     )
 
 
@@ -152,6 +132,52 @@ def keyword_counts(spark: SparkSession, root: str) -> DataFrame:
     return pieces.groupBy("target_table", "keyword").agg(F.count("*").alias("articles"))
 
 
+def body_words(text: Column) -> Column:
+    """Words of a text: runs of letters and digits in lower case; a stretch of
+    Han characters, which has no spaces, gives every pair of neighbours."""
+    runs = F.regexp_extract_all(
+        text, F.lit(r"[\p{IsHan}&&[\p{L}\p{Nd}]]+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"), F.lit(0)
+    )
+
+    def split(run: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(run) - 1)
+        pairs = F.transform(starts, lambda i: run.substr(i, F.lit(2)))
+        return (
+            F.when(~run.rlike(r"^\p{IsHan}"), F.array(F.lower(run)))
+            .when(F.length(run) > 1, pairs)
+            .otherwise(F.array().cast("array<string>"))
+        )
+
+    return F.flatten(F.transform(runs, split))
+
+
+def suggest_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` words that set each inserted article without keywords apart.
+
+    A word weighs its uses in the body times ln(articles / articles with the
+    word), both counted within the target table over all inserted articles.
+    """
+    _, _, outc = _run(spark, root, texts=True)
+    articles = ing.inserted_articles(outc).select("page_id", "target_table", "keyword_from_title", "content")
+    articles = sess.materialize(articles, "articles")
+    uses = sess.materialize(
+        articles.select("page_id", "target_table", "keyword_from_title", F.explode(body_words(F.col("content"))).alias("word"))
+        .groupBy("page_id", "target_table", "keyword_from_title", "word").agg(F.count("*").alias("uses")),
+        "word-uses",
+    )
+    having = uses.groupBy("target_table", "word").agg(F.count("*").alias("having"))
+    total = articles.groupBy("target_table").agg(F.count("*").alias("total"))
+    weighed = (
+        uses.where("keyword_from_title").join(having, ["target_table", "word"]).join(total, "target_table")
+        .withColumn("weight", F.round(F.col("uses") * F.log(F.col("total") / F.col("having")), 6))
+        .where("weight > 0")
+    )
+    best = Window.partitionBy("page_id").orderBy(F.desc("weight"), "word")
+    return weighed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "page_id", "rank", "word", "uses", "weight"
+    )
+
+
 def _fold(c):
     """Trailing U+0020 spaces removed, then Unicode lower case."""
     return F.lower(F.regexp_replace(c, " +\\z", ""))

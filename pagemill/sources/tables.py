@@ -24,6 +24,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("page_id", L), ("site", S), ("url", S), ("status", I), ("timed_out", B),
         ("fetched_at", TS), ("html", S),
     ),
+    "raw_responses": _schema(
+        ("response_id", L), ("site", S), ("url", S), ("status", I), ("fetched_at", TS),
+        ("content_type", S), ("body", T.BinaryType()),
+    ),
     "listings": _schema(
         ("site", S), ("url", S), ("page_no", I), ("status", I), ("fetched_at", TS), ("body", S),
     ),
