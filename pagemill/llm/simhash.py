@@ -187,27 +187,63 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return _links(split.repartition("key", "part"), max_bits)
 
 
+def _components(each: DataFrame, max_bits: int) -> DataFrame:
+    """``print``, ``root`` and ``component_id`` of each fingerprint in ``each``.
+
+    ``root``, the smallest fingerprint of a component, tells components apart
+    even where ids are missing or repeated; ``component_id`` is the smallest
+    ``doc_id`` in it, null if it has none.
+    """
+    distinct = materialize(each.groupBy("print").agg(F.min("doc_id").alias("low")), "simhash-distinct")
+    found = connected_components(near_links(distinct.select("print", F.col("print").alias("rep")), max_bits))
+    rooted = distinct.join(found, F.col("print") == F.col("node"), "left")
+    lowest = rooted.where("component is not null").groupBy("component").agg(F.min("low").alias("linked_low"))
+    names = broadcast_if_small(materialize(
+        lowest.join(distinct, F.col("component") == F.col("print"))
+        .select(F.col("component").alias("named"), F.least("low", "linked_low").alias("name")),
+        "simhash-names",
+    ))
+    root = F.coalesce("component", "print")
+    return materialize(
+        rooted.select("print", "low", root.alias("root")).join(names, F.col("root") == F.col("named"), "left")
+        .select("print", "root", F.when(F.col("named").isNull(), F.col("low")).otherwise(F.col("name")).alias("component_id")),
+        "simhash-components",
+    )
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``print`` (signed long) and ``component_id`` of each document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
-    a component is named by the smallest ``doc_id`` reachable over links.  Null
-    and blank texts have fingerprint 0 and are linked like any other.
+    a component is named by the smallest ``doc_id`` reachable over links, null if
+    all are null.  Null and blank texts have fingerprint 0 and are linked like
+    any other.
     """
     ready(docs.sparkSession)
     each = materialize(docs.select("doc_id", fingerprints(F.col("text"), width).alias("print")), "simhash-prints")
-    distinct = materialize(each.groupBy("print").agg(F.min("doc_id").alias("rep")), "simhash-distinct")
-    found = connected_components(near_links(distinct, max_bits))
-    named = distinct.join(found, F.col("rep") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "rep").alias("component_id")
-    )
-    return each.join(named, "print").select("doc_id", "print", "component_id")
+    return each.join(_components(each, max_bits), "print").select("doc_id", "print", "component_id")
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each component, that with the smallest id, columns unchanged."""
-    first = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each component, with its smallest id, columns unchanged.
+
+    Rows are numbered as they are written, so that of rows with one id, or
+    without any, a single one is taken.
+    """
+    ready(docs.sparkSession)
+    rows = materialize(
+        docs.select(F.struct(*docs.columns).alias("doc"), fingerprints(F.col("text")).alias("print"), F.monotonically_increasing_id().alias("row")),
+        "simhash-rows",
+    )
+    each = rows.select("doc.doc_id", "print", "row")
+    first = (
+        each.join(_components(each, MAX_BITS), "print")
+        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy("root")
+        .agg(F.min(F.struct("print", "row")).alias("first"))
+        .select("first.row")
+    )
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,26 @@ def test_documents_of_every_kind(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids(spark):
+    copied = "a long enough text about nothing at all that is copied once or twice"
+    other, alone = "something else entirely different from it", "a third text that nobody has copied anywhere"
+    rows = [(3, copied), (3, copied), (None, copied), (None, other), (None, other), (3, alone), (None, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "en", None, 0) for i, t in rows], SCHEMAS["documents"]).repartition(3)
+    kept = [(r.doc_id, r.text) for r in simhash.keep_first(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, copied), (None, other), (3, alone), (8, "")], key=str)
+    found = sorted(((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()), key=str)
+    assert found == sorted([(3, 3)] * 3 + [(None, 3), (None, None), (None, None), (None, 8), (8, 8)], key=str)
+
+
+def test_links_beside_a_missing_id(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprints", lambda text, width=3: text.cast("long"))
+    rows = [(None, "0"), (7, "1"), (5, "3"), (None, str(1 << 40 | 0xFFFF)), (6, str(0xFFFF << 20)), (6, str(0xFFFE << 20))]
+    docs = spark.createDataFrame([(i, t, "en", None, 0) for i, t in rows], SCHEMAS["documents"])
+    found = {(r.print, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {(0, 5), (1, 5), (3, 5), (1 << 40 | 0xFFFF, None), (0xFFFF << 20, 6), (0xFFFE << 20, 6)}
+    assert sorted(r.doc_id or 0 for r in simhash.keep_first(docs).collect()) == [0, 5, 6]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "a long, b long")
     found = {r.node: r.component for r in connected_components(chain).collect()}
