@@ -66,11 +66,18 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, seed: int = SEED) -> Da
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write ``docs`` to one folder ``shard=N`` per shard, rows in slot order in each file."""
-    placed = assign_shards(docs.select("doc_id", "source"), shards).select("doc_id", "shard", "slot")
-    docs.join(placed, "doc_id").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy(
-        "shard"
-    ).parquet(path)
+    """Write ``docs`` to one folder ``shard=N`` per shard, rows in slot order in each file.
+
+    Rows are numbered as they are first written, and placed by that number: ids
+    may be missing or repeated.
+    """
+    rows = materialize(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "shard-docs")
+    placed = materialize(
+        assign_shards(rows.select("doc.doc_id", "doc.source", "row"), shards).select("row", "shard", "slot"), "shard-places"
+    )
+    rows.join(placed, "row").select("doc.*", "shard", "slot").repartitionByRange("shard", "slot").sortWithinPartitions(
+        "shard", "slot"
+    ).write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
