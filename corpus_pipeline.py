@@ -23,8 +23,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the rule ensemble scores as poor."""
-    return rule_ensemble.keep_good(docs, read_table(spark, folder, "labels"))
+    """Drop documents that the rule ensemble, learned from all documents, scores as poor."""
+    return rule_ensemble.keep_good(docs, read_table(spark, folder, "labels"), read_table(spark, folder, "documents"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -161,9 +161,14 @@ def quality_score(text: Column, model: Ensemble) -> Column:
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score as good text, columns unchanged."""
-    return docs.where(quality_score(docs["text"], fit_quality(docs, labels)) >= GOOD_FROM)
+def keep_good(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """The documents that score as good text, columns unchanged.
+
+    The model learns from the labelled ones of ``examples``, ``docs`` unless
+    given.  Where ``docs`` were filtered before, they hold few poor examples.
+    """
+    model = fit_quality(docs if examples is None else examples, labels)
+    return docs.where(quality_score(docs["text"], model) >= GOOD_FROM)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

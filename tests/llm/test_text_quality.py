@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pagemill.llm import quality_rules, rule_ensemble
 from pagemill.llm.tables import SCHEMAS
 from pagemill.llm.text_stats import text_stats
@@ -83,6 +85,19 @@ def test_ensemble_is_right_on_held_out_documents(spark):
     assert (held.predicted == held.quality).mean() > 0.95
 
 
+def test_classifier_learns_from_documents_dropped_before(spark, scratch):
+    # Made-up texts: every other one is mostly symbols and labelled as poor.
+    texts = [f"$$ ## {i} ** || $$ ##" if i % 2 else f"plain words about subject number {i} and more" for i in range(400)]
+    folder = f"{scratch}/quality-{uuid.uuid4().hex[:8]}"
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts)], SCHEMAS["documents"])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    labels = [(i, 1 - i % 2, 0) for i in range(390)]
+    spark.createDataFrame(labels, SCHEMAS["labels"]).write.parquet(f"{folder}/labels.parquet")
+    left = docs.where("doc_id % 2 = 0 or doc_id = 399")
+    kept = corpus_pipeline.apply_quality_classifier(spark, left, folder)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 400, 2))
+
+
 def test_filters_return_the_columns_they_get(spark):
     docs = odd_documents(spark).withColumn("n_words", F.lit("clash")).withColumn("v", F.lit(1))
     labels = spark.createDataFrame([], SCHEMAS["labels"])
