@@ -16,10 +16,11 @@ def rule_arrays(category_rules: DataFrame) -> DataFrame:
     """(rule_set, rules): per rule set its rules (priority, label, needles) in order.
 
     A needle is what the text must contain, case-sensitively: the term, with
-    an ASCII space on both sides when the rule is padded.
+    an ASCII space on both sides when the rule is padded.  A rule whose terms
+    are null has no needles.
     """
     needles = F.transform(
-        F.array_distinct(F.array_compact("terms")),
+        F.coalesce(F.array_distinct(F.array_compact("terms")), F.array().cast("array<string>")),
         lambda term: F.when(F.col("padded"), F.concat(F.lit(" "), term, F.lit(" "))).otherwise(term),
     )
     rules = category_rules.dropDuplicates(["rule_set", "priority"]).select(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from conftest import table_dirs
@@ -157,6 +159,21 @@ def test_rule_term_hits(spark, data):
     assert got == expected
 
 
+def test_rule_without_terms_hides_no_other(spark, data, scratch):
+    root = data[0]
+    folder = f"{scratch}/terms-{uuid.uuid4().hex[:8]}"
+    for name in ("captures", "site_profiles", "listings", "url_rules"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    rules = spark.read.parquet(f"{root}/category_rules.parquet")
+    empty = rules.select("rule_set").distinct().join(rules.drop("rule_set").limit(1)).select(
+        *(F.lit(None).cast(t).alias(c) if c == "terms" else F.lit(-1).cast(t).alias(c) if c == "priority" else F.col(c) for c, t in rules.dtypes)
+    )
+    rules.unionByName(empty).write.parquet(f"{folder}/category_rules.parquet")
+    columns = ["rule_set", "priority", "term", "pages", "decided"]
+    expected = _spark_rows(page_jobs.rule_term_hits(spark, root), columns)
+    assert _spark_rows(page_jobs.rule_term_hits(spark, folder), columns) == expected and any(r[3] for r in expected)
+
+
 def test_demojize_and_clean_nodes(spark, data):
     root, _, pages, _, _ = data
     names = pd.read_parquet(f"{root}/emoji_names.parquet")
