@@ -396,9 +396,7 @@ def validate_profiles(spark: SparkSession, root: str) -> DataFrame:
     catch_all = r.where(F.col("allow").isin("/.*", ".*", "/", "") & (F.size("deny") == 0)).groupBy("site").agg(F.min("rule_no").alias("first_catch_all"))
     add(r.join(catch_all, "site").where(F.col("rule_no") > F.col("first_catch_all")), "url_rules",
         F.col("rule_no"), "rule shadowed by an earlier catch-all rule")
-    bad_regex = _invalid_patterns(spark, r)
-    if bad_regex is not None:
-        add(bad_regex, "url_rules", F.col("pattern"), "invalid regular expression")
+    add(_invalid_patterns(r), "url_rules", F.col("pattern"), "invalid regular expression")
 
     c = t.category_rules
     add(c.where(F.size("terms") == 0).withColumn("site", F.lit(None).cast("string")), "category_rules",
@@ -415,18 +413,12 @@ def validate_profiles(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _invalid_patterns(spark: SparkSession, url_rules: DataFrame) -> DataFrame | None:
+def _invalid_patterns(url_rules: DataFrame) -> DataFrame:
     """Rules whose allow or deny pattern does not compile as a Java regex.
 
-    Patterns arrive one partition at a time and are compiled on the driver
-    with the JVM's own regex engine, the one the routing uses.
+    Patterns are compiled in a column, with the JVM's own regex engine, the one
+    the routing uses.
     """
     pats = url_rules.select("site", F.explode(F.array_union(F.array("allow"), F.coalesce("deny", F.array().cast("array<string>")))).alias("pattern"))
-    jpat = spark.sparkContext._jvm.java.util.regex.Pattern
-    bad = []
-    for row in pats.distinct().toLocalIterator():
-        try:
-            jpat.compile(row["pattern"])
-        except Exception:
-            bad.append((row["site"], row["pattern"]))
-    return spark.createDataFrame(bad, "site string, pattern string")
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("pattern"))
+    return pats.distinct().where(compiled.isNull())

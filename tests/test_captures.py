@@ -58,6 +58,15 @@ def test_tables_read_from_json_as_from_parquet(spark, scratch):
     assert a == b and len(a) > 0
 
 
+def test_patterns_are_tested_where_they_lie(spark, monkeypatch):
+    # Made-up rules, some with patterns that don't compile.
+    rows = [("a", "/x.*", ["(", "ok"]), ("a", "", None), ("b", None, []), ("b", "[z", ["[z"])]
+    rules = spark.createDataFrame(rows, "site string, allow string, deny array<string>")
+    monkeypatch.setattr(type(rules), "toLocalIterator", None)
+    found = page_jobs._invalid_patterns(rules)
+    assert {tuple(r) for r in found.collect()} == {("a", "("), ("b", None), ("b", "[z")}
+
+
 def test_validate_profiles_flags_planted_problems(spark, scratch):
     import uuid
 
