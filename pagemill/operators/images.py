@@ -7,6 +7,7 @@ the bytes have been reduced to one row per storage key.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 import pandas as pd
@@ -131,7 +132,7 @@ def _store_batches(root: str):
                 data = bytes(body) if body is not None else b""
                 path = f"{base}/{key}"
                 fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                tmp = f"{path}.part"
+                tmp = f"{path}.{uuid.uuid4().hex}.part"
                 with fs.open_output_stream(tmp) as out:
                     out.write(data)
                 fs.move(tmp, path)
@@ -148,7 +149,8 @@ def write_images(images: DataFrame, root: str) -> DataFrame:
     """Store each (image_key, body) as a loose file ``root/<image_key>``;
     ``images`` holds one row per key (see ``image_bodies``).
 
-    Files are written to a temporary name and renamed, then read back and
+    Files are written to a temporary name, another one for each attempt of a
+    task, and renamed, then read back and
     compared byte for byte; a task retried after a lost executor rewrites the
     same bytes to the same key, so the job is idempotent.  ``root`` is any
     Arrow filesystem URI visible to all executors.

@@ -90,7 +90,7 @@ def quarantine_captures(spark: SparkSession, root: str, out_dir: str | None = No
     """
     t = Tables(spark, root)
     out = out_dir or sess.new_run_dir(spark, "quarantine")
-    df = cap.quarantine_captures(t.captures, t.site_profiles)
+    df = sess.materialize(cap.quarantine_captures(t.captures, t.site_profiles), "labelled-captures")
     df.where(F.col("quarantined")).write.mode("overwrite").parquet(f"{out}/quarantined")
     df.where(~F.col("quarantined")).write.mode("overwrite").parquet(f"{out}/usable")
     back = spark.read.parquet(f"{out}/quarantined").unionByName(spark.read.parquet(f"{out}/usable"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions.text import url_host
+from pagemill.session import materialize
 
 # Statuses handed to parsing besides 2xx: client errors the crawl still parses
 # and server errors, as the crawler was configured to admit them.
@@ -59,20 +60,22 @@ def quarantine_captures(captures: DataFrame, site_profiles: DataFrame) -> DataFr
     """Every captures row with the first reason it cannot be used, or null.
 
     Exact repeats after the first copy are ``repeat``.  The first copy of a
-    page_id is the row with the smallest row id; the minimum is found with an
-    aggregate (partial per task, so a page_id copied very many times costs one
-    row per task) and joined back, which AQE splits if one page_id is hot.
+    page_id is the row with the smallest row id.  Rows are numbered once, as
+    their metadata is written, so every later read sees the same ids.  The
+    minimum is found with an aggregate (partial per task, so a page_id copied
+    very many times costs one row per task) and joined back, which AQE splits
+    if one page_id is hot.
     Page bodies never move: whether a body is missing is computed in the scan
     and only capture metadata crosses the shuffle.  The result names each row
     by its metadata (``html_chars`` instead of the body); the capture store
     keeps the bodies.
     """
     sites = site_profiles.select("site").distinct().withColumn("_profiled", F.lit(True))
-    rows = captures.select(
+    rows = materialize(captures.select(
         "page_id", "site", "url", "status", "timed_out", "fetched_at",
         F.length("html").cast("bigint").alias("html_chars"),
         F.monotonically_increasing_id().alias("_rid"),
-    )
+    ), "capture-rows")
     first = rows.groupBy("page_id").agg(F.min("_rid").alias("_first"))
     df = rows.join(first, "page_id").join(sites, "site", "left")
     status = effective_status(F.col("status"), F.col("timed_out"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 
@@ -42,6 +43,43 @@ def test_quarantine_reasons(spark, root, tmp_path_factory):
     assert sum(got.values()) == len(caps)
 
 
+def test_one_copy_is_first_however_rows_are_read(spark):
+    from pyspark.sql import functions as F
+
+    from pagemill.sources import captures as cap
+
+    rows = [(f"p{i % 20}", "s", f"https://s.example/{i % 20}", 200, False, None, "<p>x</p>") for i in range(200)]
+    caps = spark.createDataFrame(rows, "page_id string, site string, url string, status int, timed_out boolean, fetched_at timestamp, html string")
+    # Each read holds other rows, so that numbers given anew would differ.
+    chance = F.udf(lambda: int.from_bytes(os.urandom(4)), "long").asNondeterministic()
+    marked = caps.withColumn("n", chance()).where(F.col("n") % 2 == 0).drop("n")
+    found = cap.quarantine_captures(marked, spark.createDataFrame([("s",)], "site string")).collect()
+    usable = Counter(r.page_id for r in found if not r.quarantined)
+    assert usable == Counter({r.page_id for r in found})
+
+
+def test_attempts_write_apart(tmp_path, monkeypatch):
+    from pyarrow import fs
+
+    from pagemill.operators.images import _store_batches
+
+    used = []
+
+    class Store:
+        def __getattr__(self, name):
+            return getattr(fs.LocalFileSystem(), name)
+
+        def move(self, source, target):
+            used.append(source)
+            fs.LocalFileSystem().move(source, target)
+
+    monkeypatch.setattr(fs, "FileSystem", type("Any", (), {"from_uri": staticmethod(lambda uri: (Store(), uri))}))
+    batch = pd.DataFrame({"image_key": ["a/b.jpg"], "body": [b"bytes"]})
+    for _ in range(2):
+        assert next(_store_batches(str(tmp_path))([batch])).stored.all()
+    assert len(set(used)) == 2 and [p.name for p in (tmp_path / "a").iterdir()] == ["b.jpg"]
+
+
 def test_tables_read_from_json_as_from_parquet(spark, scratch):
     import uuid
 
