@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html as _html
 import re
+from collections.abc import Iterable
 from html.entities import html5 as _HTML5_ENTITIES
 from html.parser import HTMLParser, attrfind_tolerant
 from urllib.parse import urljoin
@@ -64,8 +65,44 @@ def _unescape_attr(value: str) -> str:
     return _CHARREF.sub(repl, value)
 
 
+class PagePart:
+    """The text nodes of all elements with one tag and exact class.
+
+    With ``inside`` only text within such an element in the container counts.
+    Elements whose id is in ``skip_ids`` are left out with all they hold.
+    """
+
+    def __init__(self, tag: str, class_name: str, inside: str | None = None, skip_ids: Iterable[str] = ()):
+        self.tag, self.class_name, self.inside, self.skip_ids = tag, class_name, inside, frozenset(skip_ids)
+        self.nodes: list[str] = []
+        # How many open elements are containers, wanted inner elements and skipped ones.
+        self.open = {"container": 0, "inner": 0, "skipped": 0}
+
+    def enter(self, tag: str, attributes: dict[str, str]) -> list[str]:
+        """Count an opened element; returns the counts to give to :meth:`leave`."""
+        roles = []
+        if tag == self.inside and self.open["container"]:
+            roles.append("inner")
+        if tag == self.tag and attributes.get("class") == self.class_name:
+            roles.append("container")
+        if attributes.get("id") in self.skip_ids:
+            roles.append("skipped")
+        for role in roles:
+            self.open[role] += 1
+        return roles
+
+    def leave(self, roles: list[str]) -> None:
+        for role in roles:
+            self.open[role] -= 1
+
+    def add(self, text: str) -> None:
+        wanted = self.open["container"] if self.inside is None else self.open["inner"]
+        if wanted and not self.open["skipped"]:
+            self.nodes.append(text)
+
+
 class _Element:
-    __slots__ = ("tag", "body_div", "body_p", "raw", "h1", "timed", "crumb_ol", "crumb_li")
+    __slots__ = ("tag", "body_div", "body_p", "raw", "h1", "timed", "crumb_ol", "crumb_li", "parts")
 
     def __init__(self, tag: str):
         self.tag = tag
@@ -76,13 +113,15 @@ class _Element:
         self.timed = False
         self.crumb_ol = False
         self.crumb_li = False
+        self.parts: list[tuple[PagePart, list[str]]] = []
 
 
 class PageScanner(HTMLParser):
-    """Collects metas, first h1, body paragraphs, time text, breadcrumbs and links."""
+    """Collects metas, first h1, body paragraphs, time text, breadcrumbs, links and page parts."""
 
-    def __init__(self, body_class: str | None, time_class: str | None):
+    def __init__(self, body_class: str | None, time_class: str | None, parts: Iterable[PagePart] = ()):
         super().__init__(convert_charrefs=True)
+        self.parts = list(parts)
         self.body_class = body_class
         self.time_class = time_class
         self.stack: list[_Element] = []
@@ -126,6 +165,8 @@ class PageScanner(HTMLParser):
             self._time_parts.append(text)
         if self._crumb_parts is not None:
             self._crumb_parts.append(text)
+        for part in self.parts:
+            part.add(text)
 
     def handle_comment(self, data: str) -> None:
         self._flush()
@@ -178,6 +219,8 @@ class PageScanner(HTMLParser):
             self._crumb_parts = None
         if el.crumb_ol:
             self._crumbs_done = True
+        for part, roles in el.parts:
+            part.leave(roles)
 
     def _pop_through(self, index: int) -> None:
         while len(self.stack) > index:
@@ -278,6 +321,9 @@ class PageScanner(HTMLParser):
         ):
             el.crumb_li = True
             self._crumb_parts = []
+        for part in self.parts:
+            if roles := part.enter(tag, a):
+                el.parts.append((part, roles))
         self.stack.append(el)
 
     def handle_endtag(self, tag: str) -> None:
@@ -311,9 +357,11 @@ class PageScanner(HTMLParser):
         self._pop_through(0)
 
 
-def scan_page(html: str | None, body_class: str | None, time_class: str | None) -> dict:
+def scan_page(
+    html: str | None, body_class: str | None, time_class: str | None, parts: Iterable[PagePart] = ()
+) -> dict:
     """Scan one page; returns the raw nodes the extraction rules read."""
-    scanner = PageScanner(body_class, time_class)
+    scanner = PageScanner(body_class, time_class, parts)
     if html:
         text = html.replace("\r\n", "\n").replace("\r", "\n")
         scanner.feed(text)
@@ -327,6 +375,7 @@ def scan_page(html: str | None, body_class: str | None, time_class: str | None)
         "time_text": scanner.time_text,
         "crumbs": scanner.crumbs,
         "hrefs": scanner.hrefs,
+        "parts": [part.nodes for part in scanner.parts],
     }
 
 

@@ -60,8 +60,10 @@ def description_col(title: Column) -> Column:
     )
 
 
-def content_col() -> Column:
-    joined = F.expr("array_join(nodes.body_nodes, coalesce(body_joiner, ''))")
+def content_col(nodes: Column | None = None) -> Column:
+    """The body text: ``nodes`` (the profile's body paragraphs unless given) joined and cleaned."""
+    nodes = F.col("nodes.body_nodes") if nodes is None else nodes
+    joined = F.call_function("array_join", nodes, F.coalesce("body_joiner", F.lit("")))
     removed = F.aggregate(
         F.coalesce(F.col("body_remove"), F.array().cast("array<string>")),
         joined,
@@ -84,16 +86,14 @@ def author_col() -> Column:
 Cleanup = Callable[[Column], Column]
 
 
-def extract_fields(
-    scanned: DataFrame, run_ts: datetime, cleanups: Mapping[str, Cleanup] | None = None
-) -> DataFrame:
+def extract_fields(scanned: DataFrame, run_ts: datetime, *cleanups: Mapping[str, Cleanup] | None) -> DataFrame:
     """Add title, keyword, description, img_src, content, author, release_time.
 
     ``scanned`` is the output of ``select_nodes`` joined to site profiles.
     Also adds ``crumbs`` (trimmed breadcrumb texts), ``content_len``,
     ``title_len`` and ``time_from_page`` (release time came from the page).
 
-    ``cleanups`` maps a field name to a ``Column -> Column`` function applied
+    Each of ``cleanups`` maps a field name to a ``Column -> Column`` function applied
     to the finished value, in order, before lengths, categories and the gate
     see it; a site-specific clean-up tests ``F.col("site")`` inside it, e.g.
     swapping a publisher's name for a house name in one site's bodies.
@@ -148,8 +148,9 @@ def extract_fields(
     df = df.withColumn("release_time", F.when(use_fallback, fallback).otherwise(F.col("_t_clean")))
     df = df.drop("_t_src", "_t_clean")
 
-    for name, fn in (cleanups or {}).items():
-        df = df.withColumn(name, fn(F.col(name)))
+    for changes in cleanups:
+        for name, fn in (changes or {}).items():
+            df = df.withColumn(name, fn(F.col(name)))
 
     df = df.withColumn("crumbs", F.transform(F.col("nodes.crumbs"), strip_ws))
     df = df.withColumn("content_len", F.length("content"))

@@ -10,6 +10,7 @@ so one plan serves every site profile.
 
 from __future__ import annotations
 
+import json
 from collections import OrderedDict
 
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagemill.functions.html import resolve_links, scan_page
+from pagemill.functions.html import PagePart, resolve_links, scan_page
 
 _ARR = T.ArrayType(T.StringType())
 NODES_TYPE = T.StructType(
@@ -32,6 +33,8 @@ NODES_TYPE = T.StructType(
         T.StructField("links", _ARR),
     ]
 )
+# The same with the text nodes of each of a site's page parts.
+NODES_AND_PARTS_TYPE = T.StructType([*NODES_TYPE.fields, T.StructField("parts", T.ArrayType(_ARR))])
 
 # Pages can be large (hundreds of paragraphs); keep Arrow batches small enough
 # that a batch of pages plus its scan output fits comfortably in a worker.
@@ -46,38 +49,56 @@ RECENT_SCANS = 256
 _recent: OrderedDict = OrderedDict()
 
 
-def _scan_one(h, u, bc, tc) -> dict:
-    r = scan_page(h if isinstance(h, str) else None,
-                  bc if isinstance(bc, str) else None,
-                  tc if isinstance(tc, str) else None)
-    r["links"] = resolve_links(u if isinstance(u, str) else None, r.pop("hrefs"))
+def _scan_one(h: str | None, u: str | None, bc: str | None, tc: str | None, parts: str | None) -> dict:
+    r = scan_page(h, bc, tc, [PagePart(**p) for p in json.loads(parts or "[]")])
+    r["links"] = resolve_links(u, r.pop("hrefs"))
     return r
 
 
-def _scan_batch(
-    html: pd.Series, url: pd.Series, body_class: pd.Series, time_class: pd.Series
-) -> pd.DataFrame:
+def _scan_rows(*columns: pd.Series) -> list[dict]:
     rows = []
-    for h, u, bc, tc in zip(html, url, body_class, time_class):
-        key = tuple(v if isinstance(v, str) else None for v in (h, u, bc, tc))
+    for values in zip(*columns):
+        key = tuple(v if isinstance(v, str) else None for v in values)
         r = _recent.get(key)
         if r is None:
-            r = _scan_one(h, u, bc, tc)
+            r = _scan_one(*key)
             _recent[key] = r
             if len(_recent) > RECENT_SCANS:
                 _recent.popitem(last=False)
         else:
             _recent.move_to_end(key)
         rows.append(r)
-    return pd.DataFrame(rows, columns=[f.name for f in NODES_TYPE.fields])
+    return rows
+
+
+def _scan_batch(
+    html: pd.Series, url: pd.Series, body_class: pd.Series, time_class: pd.Series
+) -> pd.DataFrame:
+    rows = _scan_rows(html, url, body_class, time_class, pd.Series([None] * len(html)))
+    return pd.DataFrame(rows, columns=NODES_TYPE.names)
+
+
+def _scan_parts_batch(
+    html: pd.Series, url: pd.Series, body_class: pd.Series, time_class: pd.Series, parts: pd.Series
+) -> pd.DataFrame:
+    return pd.DataFrame(_scan_rows(html, url, body_class, time_class, parts), columns=NODES_AND_PARTS_TYPE.names)
 
 
 _scan_udf = F.pandas_udf(_scan_batch, NODES_TYPE).asNondeterministic()
+_scan_parts_udf = F.pandas_udf(_scan_parts_batch, NODES_AND_PARTS_TYPE).asNondeterministic()
+
 
+def scan_nodes(
+    html: Column, url: Column, body_class: Column, time_class: Column, parts: Column | None = None
+) -> Column:
+    """Struct of raw nodes for one page (see ``NODES_TYPE``).
 
-def scan_nodes(html: Column, url: Column, body_class: Column, time_class: Column) -> Column:
-    """Struct of raw nodes for one page (see ``NODES_TYPE``)."""
-    return _scan_udf(html, url, body_class, time_class)
+    ``parts`` is an array of structs (tag, class_name, inside, skip_ids) naming
+    further containers; the struct then has their text nodes in ``parts``.
+    """
+    if parts is None:
+        return _scan_udf(html, url, body_class, time_class)
+    return _scan_parts_udf(html, url, body_class, time_class, F.to_json(parts))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -95,11 +116,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def select_nodes(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def select_nodes(pages: DataFrame, html_col: str = "html", parts: Column | None = None) -> DataFrame:
     """Add ``nodes`` (scan output) and ``metas`` (first meta content by name/property).
 
     ``pages`` needs ``url`` and the profile columns ``body_class`` and
     ``time_class`` (nullable: pages of unprofiled sites still yield links).
+    ``parts`` names further containers to read (see :func:`scan_nodes`).
+    Sets the session's Arrow batches to ``ARROW_BATCH_ROWS`` rows at most: the
+    size is read when a plan runs, so it can't be restored here.
     """
     spark = pages.sparkSession
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -107,7 +131,7 @@ def select_nodes(pages: DataFrame, html_col: str = "html") -> DataFrame:
         spark.conf.set(key, str(ARROW_BATCH_ROWS))
     scanned = pages.withColumn(
         "nodes",
-        scan_nodes(F.col(html_col), F.col("url"), F.col("body_class"), F.col("time_class")),
+        scan_nodes(F.col(html_col), F.col("url"), F.col("body_class"), F.col("time_class"), parts),
     )
     return scanned.withColumn(
         "metas", F.map_from_arrays(F.col("nodes.meta_keys"), F.col("nodes.meta_values"))

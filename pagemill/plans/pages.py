@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pagemill.operators.classify import with_category
 from pagemill.operators.fields import Cleanup, extract_fields, keywords_missing
 from pagemill.operators.nodes import select_nodes, spread
+from pagemill.operators.parts import PART_FIELDS, containers, with_choices, with_site_parts
 from pagemill.session import broadcast_if_small
 from pagemill.sources.captures import admitted, effective_html, effective_status
 from pagemill.sources.tables import Tables
@@ -43,6 +44,7 @@ def page_fields(
     run_ts: datetime = RUN_TS,
     cleanups: Mapping[str, Cleanup] | None = None,
     keep: Callable[[DataFrame], DataFrame] | None = None,
+    page_parts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per distinct page_id of a profiled site, with every extracted field.
 
@@ -50,7 +52,8 @@ def page_fields(
     empty fields; ``has_html`` tells them apart.  ``cleanups`` are extra
     ``Column -> Column`` functions per field (see ``extract_fields``).  ``keep``
     adds ``_keep`` to the captures joined to their profiles: only pages where
-    it is true are scanned and returned.
+    it is true are scanned and returned.  With ``page_parts``, bodies and
+    bylines come from the elements it names, and ``body_choice`` tells which.
     """
     caps = t.captures.select("page_id", "site", "url", "status", "timed_out", "fetched_at", "html")
     # Spread a small input over the cores before the profile columns are added.
@@ -68,10 +71,15 @@ def page_fields(
         # right here would become a condition of the profile join, which then
         # runs uncompiled and can fail to find the columns of the captures.
         df = keep(df).withColumn("_html", F.when(F.col("_keep"), F.col("_html")))
-    df = select_nodes(df, "_html")
+    if page_parts:
+        df = with_site_parts(df, page_parts)
+    df = select_nodes(df, "_html", containers(F.col("parts")) if page_parts else None)
     if keep:
         df = df.where("_keep")
-    df = extract_fields(df, run_ts, cleanups)
+    if page_parts:
+        df = extract_fields(with_choices(df), run_ts, PART_FIELDS, cleanups)
+    else:
+        df = extract_fields(df, run_ts, cleanups)
     df = df.withColumn("keyword_from_title", keywords_missing())
     df = with_category(df, t.category_rules)
     df = df.withColumn(
@@ -82,7 +90,7 @@ def page_fields(
     ).withColumn("valid", F.coalesce(F.col("valid"), F.lit(False)))
     df = df.withColumn("body_nodes", F.col("nodes.body_nodes")).withColumn("links", F.col("nodes.links"))
     cols = FIELD_COLUMNS + [c for c in PROFILE_CARRY if c not in FIELD_COLUMNS]
-    return df.select(*cols).dropDuplicates(["page_id"])
+    return df.select(*cols, *(["body_choice"] if page_parts else [])).dropDuplicates(["page_id"])
 
 
 def stored_fields(t: Tables, run_ts: datetime = RUN_TS, keep: tuple[str, ...] = ()) -> DataFrame:

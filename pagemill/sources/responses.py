@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagemill.session import broadcast_if_small, materialize
+
 # Declared names and the charset each is decoded in; other names count as absent.
 CHARSETS = {
     "utf-8": "utf-8", "utf8": "utf-8",
@@ -63,16 +65,32 @@ def _decode_batch(bodies: pd.Series, content_types: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["charset", "malformed", "html"])
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
-    """(response_id, charset, malformed, html) of each distinct response with a body.
+def decode_bodies(responses: DataFrame) -> DataFrame:
+    """``responses`` with ``charset``, ``malformed`` and ``html`` in place of ``body``.
 
     The charset is the one of a UTF-8 byte order mark, else of the content
     type, else of the page's first meta declaration, else UTF-8.  Malformed
-    bytes become U+FFFD, one for each run.
+    bytes become U+FFFD, one for each run.  A missing body gives nulls.
     """
     decode = F.pandas_udf(_decode_batch, "charset string, malformed boolean, html string")
-    return (
-        responses.where(F.length("body") > 0).select("response_id", "content_type", "body")
-        .dropDuplicates(["response_id"])
-        .select("response_id", decode("body", "content_type").alias("d")).select("response_id", "d.*")
+    body = F.coalesce("body", F.lit(b""))
+    with_text = responses.withColumn("_d", decode(body, "content_type"))
+    given = F.length("body") > 0
+    return with_text.select(
+        *(c for c in responses.columns if c != "body"),
+        *(F.when(given, F.col(f"_d.{c}")).alias(c) for c in ("charset", "malformed", "html")),
     )
+
+
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """(response_id, charset, malformed, html) of each distinct response with a body.
+
+    Rows with one id are copies.  Ids that repeat are found first, from the ids
+    alone, so only the bodies of those few rows are shuffled.
+    """
+    given = responses.where(F.length("body") > 0).select("response_id", "content_type", "body")
+    repeated = given.groupBy("response_id").count().where("count > 1").select("response_id", F.lit(True).alias("_again"))
+    marked = given.join(broadcast_if_small(materialize(repeated, "repeated-responses")), "response_id", "left")
+    once = marked.where("_again IS NULL").drop("_again")
+    again = marked.where("_again").drop("_again").dropDuplicates(["response_id"])
+    return decode_bodies(once).unionByName(decode_bodies(again)).drop("content_type")

@@ -56,6 +56,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "category_rules": _schema(
         ("rule_set", S), ("priority", I), ("label", S), ("terms", ARR), ("padded", B),
     ),
+    "page_parts": _schema(
+        ("site", S), ("part", S), ("choice", I), ("tag", S), ("class_name", S), ("inside", S), ("skip_ids", ARR),
+    ),
+    "stored_articles": _schema(
+        ("article_id", L), ("target_table", S), ("title", S), ("content", S), ("stored_at", TS),
+    ),
     "emoji_names": _schema(("emoji", S), ("name", S)),
 }
 
