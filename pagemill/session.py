@@ -72,6 +72,24 @@ def materialize(df, label: str = "stage"):
     return spark.read.parquet(path)
 
 
+def materialize_bucketed(df, keys: list[str], label: str = "stage"):
+    """Like :func:`materialize`, with the rows bucketed by ``keys``.
+
+    Joins and aggregates on exactly these keys then read the table without
+    shuffling it, which pays for tables that a loop joins again and again.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_dir(spark, label)
+    name = f"{label.replace('-', '_')}_{uuid.uuid4().hex}"
+    rows = df.repartition(buckets, *keys)
+    rows.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    # Only the catalog entry goes; the files stay, and the plan knows their buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 # Largest parameter table (e.g. site profiles) that is broadcast to every task.
 MAX_BROADCAST_ROWS = 100_000
 
