@@ -24,6 +24,11 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _STRIP_RE, "")
 
 
+def squeeze_ws(c: Column) -> Column:
+    """One space for each run of Unicode white space, none at the ends."""
+    return F.trim(F.regexp_replace(c, rf"(?U){_WS}+", " "))
+
+
 def remove_newlines(c: Column) -> Column:
     return F.regexp_replace(c, "\n", "")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pagemill import session as sess
 from pagemill.operators.images import image_bodies, image_key as image_key_col, write_images as store_images
 from pagemill.operators.fields import Cleanup
+from pagemill.operators.near_copies import near_copies
 from pagemill.operators.numbering import number_rows
 from pagemill.plans import ingest as ing
 from pagemill.plans.pages import RUN_TS, page_fields, stored_fields, with_html
@@ -178,6 +179,18 @@ def suggest_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     )
 
 
+def body_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Stored and new articles of a target table that are near copies under different titles."""
+    t, _, outc = _run(spark, root, texts=True)
+    new = ing.inserted_articles(outc).select(
+        F.lit("new").alias("origin"), F.col("page_id").alias("article_id"), "target_table", "title", "content"
+    )
+    stored = t.stored_articles.dropDuplicates(["article_id"]).select(
+        F.lit("stored").alias("origin"), "article_id", "target_table", "title", "content"
+    )
+    return near_copies(stored.unionByName(new))
+
+
 def _fold(c):
     """Trailing U+0020 spaces removed, then Unicode lower case."""
     return F.lower(F.regexp_replace(c, " +\\z", ""))
