@@ -17,7 +17,7 @@ from pagemill.functions.text import run_stamp
 from pagemill.plans import ingest as ing
 from pagemill.plans.pages import RUN_TS, page_fields
 from pagemill.sources.responses import decode_bodies
-from pagemill.sources.runs import RunStore
+from pagemill.sources.runs import Run, RunStore
 from pagemill.sources.tables import Tables
 
 HISTORY = "target_table string, title string, stored_at timestamp"
@@ -26,7 +26,7 @@ OUTCOMES = "page_id long, target_table string, outcome string"
 
 def title_history(store: RunStore, known_titles: DataFrame) -> DataFrame:
     """Titles stored before any run and those that committed runs added, in one form."""
-    return known_titles.select("target_table", "title", "stored_at").unionByName(store.read("history", HISTORY))
+    return known_titles.select("target_table", "title", "stored_at").unionByName(store.read("history", HISTORY).drop("run"))
 
 
 def run_articles(
@@ -39,18 +39,25 @@ def run_articles(
     (article rows per target table) and ``history`` (the inserted titles).
     Titles are decided without the page texts, which join only the result.
     """
-    folder = store.start(run)
+    attempt = store.start(run)
     titles = candidates.select("page_id", "site", "target_table", "title", "fetched_at", "valid")
     decided = ing.outcomes(titles, ing.read_history(title_history(store, known_titles)))
     outcome = F.when(F.col("outcome") != "duplicate", F.col("outcome")).when(F.col("known"), "known").otherwise("repeated")
-    decided.select("page_id", "target_table", outcome.alias("outcome")).write.parquet(f"{folder}/outcomes")
-    inserted = store.spark.read.schema(OUTCOMES).parquet(f"{folder}/outcomes").where("outcome = 'inserted'")
-    rows = candidates.join(inserted.select("page_id"), "page_id")
-    ing.to_cms_rows(rows, run_ts).write.partitionBy("target_table").parquet(f"{folder}/cms")
-    ing.to_plain_rows(rows, run_ts).write.partitionBy("target_table").parquet(f"{folder}/plain")
-    new = rows.select("target_table", "title", F.lit(run_stamp(run_ts)).cast("timestamp").alias("stored_at"))
-    new.write.parquet(f"{folder}/history")
-    store.commit(folder)
+    store.write(attempt, {"outcomes": decided.select("page_id", "target_table", outcome.alias("outcome"))})
+    rows = inserted_rows(store, attempt, candidates)
+    stored_at = F.lit(run_stamp(run_ts)).cast("timestamp").alias("stored_at")
+    tables = {
+        "cms": ing.to_cms_rows(rows, run_ts), "plain": ing.to_plain_rows(rows, run_ts),
+        "history": rows.select("target_table", "title", stored_at),
+    }
+    store.write(attempt, tables, {"cms": "target_table", "plain": "target_table"})
+    store.commit(attempt)
+
+
+def inserted_rows(store: RunStore, run: Run, candidates: DataFrame) -> DataFrame:
+    """The candidates that ``run`` inserts."""
+    inserted = store.read("outcomes", OUTCOMES, [run]).where("outcome = 'inserted'")
+    return candidates.join(inserted.select("page_id"), "page_id")
 
 
 def _with_tags(t: Tables, fields: DataFrame) -> DataFrame:
@@ -69,11 +76,13 @@ def run_days(spark: SparkSession, root: str, out_dir: str) -> RunStore:
     by_day = sess.new_run_dir(spark, "candidates-by-day")
     _with_tags(t, fields).withColumn("day", F.to_date("fetched_at")).repartition("day").write.partitionBy("day").parquet(by_day)
     pages = spark.read.parquet(by_day)
+    # Of the titles stored before, only those that some candidate carries matter to any day.
+    known = sess.materialize(t.known_titles.join(fields.where("valid"), ["target_table", "title"], "left_semi"), "known-titles")
     days: list[date] = [r.day for r in pages.select("day").distinct().orderBy("day").collect()]
     done = store.committed()
     for day in days:
         if str(day) not in done:
-            run_articles(store, str(day), pages.where(F.col("day") == F.lit(day)), t.known_titles)
+            run_articles(store, str(day), pages.where(F.col("day") == F.lit(day)), known)
     return store
 
 
@@ -86,9 +95,7 @@ def backfill_by_day(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     store = run_days(spark, root, out_dir or sess.new_run_dir(spark, "backfill"))
     counts = [F.count_if(F.col("outcome") == o).alias(o) for o in ("invalid", "known", "repeated", "inserted")]
-    # A run is named by its day, so its rows need no column for it.
-    day = F.regexp_extract(F.input_file_name(), r"/runs/([0-9-]+)(?:@|%40)", 1).cast("date")
-    runs = store.read("outcomes", OUTCOMES).withColumn("day", day).groupBy("day", "target_table").agg(
+    runs = store.read("outcomes", OUTCOMES).groupBy(F.col("run").cast("date").alias("day"), "target_table").agg(
         F.count("*").alias("candidates"), *counts
     )
     before = ing.read_history(Tables(spark, root).known_titles).groupBy("target_table").agg(F.count("*").alias("before"))
@@ -151,7 +158,6 @@ def ingest_raw_responses(
     """
     store = RunStore(spark, out_dir or sess.new_run_dir(spark, "responses"))
     fields = run_responses(spark, root, store, run)
-    outcomes = spark.read.schema(OUTCOMES).parquet(f"{store.committed()[run]}/outcomes")
-    return fields.join(outcomes.where("outcome = 'inserted'").select("page_id"), "page_id").select(
+    return inserted_rows(store, store.committed()[run], fields).select(
         F.col("page_id").alias("response_id"), "site", "target_table", "title", "author", "category", "content_len"
     )
