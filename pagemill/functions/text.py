@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ _PATH_RE = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)"
 _SCHEME_HOST_RE = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*://)([^/?#]*)(.*)$"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def strip_ws(c: Column) -> Column:
     """Trim Unicode white space at both ends."""
     return F.regexp_replace(c, _STRIP_RE, "")

@@ -65,7 +65,8 @@ def image_bodies(keys: DataFrame, image_fetches: DataFrame) -> DataFrame:
     )
     match = ["request_url", "fetched_at", "status", "final_url"]
     rows = image_fetches.select(*match, "body").join(pick, match)
-    return rows.groupBy("image_key").agg(F.max("body").alias("body"))
+    # A key has one picked fetch.  Grouped by its columns too, the rows stay where the join put them.
+    return rows.groupBy(*match, "image_key").agg(F.max("body").alias("body")).select("image_key", "body")
 
 
 def attach_images(pages: DataFrame, fetches: DataFrame, run_ts: datetime) -> DataFrame:
@@ -79,7 +80,9 @@ def attach_images(pages: DataFrame, fetches: DataFrame, run_ts: datetime) -> Dat
         F.col("request_url"), F.col("status").alias("fetch_status"),
         "final_url", "has_body",
     )
-    df = pages.join(f, pages["img_src"] == f["request_url"], "left").drop("request_url")
+    # Pages without an image get keys of their own, which match nothing and spread over all tasks.
+    key = F.coalesce(pages["img_src"], F.concat(F.lit("\0"), pages["page_id"]))
+    df = pages.join(f, key == f["request_url"], "left").drop("request_url")
     err = F.col("image_error_status")
     usable = (
         F.col("fetch_status").isNotNull()

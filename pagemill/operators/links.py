@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions.text import host_allowed, url_host, url_key, url_path
+from pagemill.session import broadcast_if_small
 
 # Extensions of media and documents that are never followed as pages.
 MEDIA_EXTENSIONS = ("jpg", "jpeg", "png", "gif", "webp", "svg", "pdf", "mp3", "mp4", "zip")
@@ -56,7 +57,7 @@ def with_site_rules(df: DataFrame, site_col: str, url_rules: DataFrame) -> DataF
         .groupBy(F.col("site").alias("_rule_site"))
         .agg(F.array_sort(F.collect_list(rule)).alias("url_rules"))
     )
-    return df.join(rules, F.col(site_col) == F.col("_rule_site"), "left").drop("_rule_site")
+    return df.join(broadcast_if_small(rules), F.col(site_col) == F.col("_rule_site"), "left").drop("_rule_site")
 
 
 def first_route(url: Column, rules: Column) -> Column:

@@ -169,6 +169,9 @@ def clean_nodes(spark: SparkSession, root: str, marker: str = "Advertisement") -
     return f.select("page_id", text.alias("text"))
 
 
+MAX_EMOJI = 20_000
+
+
 def _demojize_udf(pairs: list[tuple[str, str]]):
     import re
 
@@ -196,9 +199,12 @@ def demojize_bodies(spark: SparkSession, root: str) -> DataFrame:
 
     The name table holds at most one row per emoji; it is shipped inside the
     UDF; the replacement itself is a compiled alternation run per Arrow batch.
+    Unicode has fewer than 4,000 emoji: a table of over ``MAX_EMOJI`` is an error.
     """
     t = Tables(spark, root)
-    rows = t.emoji_names.where(F.col("emoji").isNotNull() & (F.col("emoji") != "")).collect()
+    rows = t.emoji_names.where(F.col("emoji").isNotNull() & (F.col("emoji") != "")).limit(MAX_EMOJI + 1).collect()
+    if len(rows) > MAX_EMOJI:
+        raise ValueError(f"emoji_names has more than {MAX_EMOJI} rows")
     udf = _demojize_udf([(r["emoji"], r["name"]) for r in rows])
     f = with_html(page_fields(t, RUN_TS))
     return f.select("page_id", udf(F.col("content")).alias("d")).select("page_id", "d.content", "d.replaced")
@@ -320,7 +326,7 @@ def rule_term_hits(spark: SparkSession, root: str) -> DataFrame:
         return F.transform(hits, lambda needle: F.struct(rule["priority"].alias("priority"), needle.alias("needle")))
 
     decided = F.struct(
-        first_hit(F.col("content"), F.col("rules"))["priority"].alias("priority"),
+        first_hit(F.col("content"))["priority"].alias("priority"),
         F.lit(None).cast("string").alias("needle"),
     )
     counts = (

@@ -12,6 +12,7 @@ from pagemill import session as sess
 from pagemill.operators.images import image_bodies, image_key as image_key_col, write_images as store_images
 from pagemill.operators.fields import Cleanup
 from pagemill.operators.near_copies import near_copies
+from pagemill.functions.text import run_stamp
 from pagemill.operators.numbering import number_rows
 from pagemill.plans import ingest as ing
 from pagemill.plans.pages import RUN_TS, page_fields, stored_fields, with_html
@@ -328,8 +329,8 @@ def run_ingest(
     lineage of the scan); outcomes per candidate are written; inserted rows
     are appended per target table in the CMS and plain roots (append-if-new
     on (target_table, title)); usable images are stored once per key; the
-    inserted titles are added to a new committed version of the title
-    history, which a rerun reads, so a second run inserts nothing.  Titles
+    inserted titles are appended to the title history, in the form of
+    ``known_titles``, which a rerun reads, so a second run inserts nothing.  Titles
     compare exactly unless a ``collation`` (e.g. ``UNICODE_CI_AI_RTRIM``) is
     given; ``cleanups`` add per-field ``Column -> Column`` clean-ups.
     """
@@ -342,10 +343,10 @@ def run_ingest(
         "images": f"{out_dir}/images",
         "history": f"{out_dir}/history",
     }
-    history = ing.read_history(t.known_titles)
-    prior = sinks.read_latest(spark, paths["history"])
-    if prior is not None:
-        history = history.unionByName(prior.select("target_table", "title")).distinct()
+    known = t.known_titles
+    if earlier := sinks.versions(spark, paths["history"]):
+        known = known.unionByName(spark.read.schema(known.schema).parquet(*earlier))
+    history = ing.read_history(known)
 
     ing.candidate_fields(t, run_ts, cleanups).write.mode("overwrite").parquet(paths["work"])
     cands = spark.read.parquet(paths["work"])
@@ -371,8 +372,9 @@ def run_ingest(
         f"{out_dir}/image_report"
     )
 
-    new_titles = outcomes_back.where(F.col("outcome") == "inserted").select("target_table", "title")
-    sinks.write_version(history.unionByName(new_titles).distinct(), paths["history"])
+    stored_at = F.lit(run_stamp(run_ts)).cast("timestamp").alias("stored_at")
+    new_titles = outcomes_back.where(F.col("outcome") == "inserted").select("target_table", "title", stored_at)
+    sinks.write_version(new_titles, paths["history"])
     return paths
 
 

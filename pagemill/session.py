@@ -90,21 +90,24 @@ def materialize_bucketed(df, keys: list[str], label: str = "stage"):
     return table
 
 
-# Largest parameter table (e.g. site profiles) that is broadcast to every task.
+# Largest table, in rows and in characters written as JSON, that is broadcast to every task.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_CHARS = 64_000_000
 
 
-def broadcast_if_small(df, max_rows: int = MAX_BROADCAST_ROWS):
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+def broadcast_if_small(df, max_rows: int = MAX_BROADCAST_ROWS, max_chars: int = MAX_BROADCAST_CHARS):
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows and ``max_chars`` characters.
 
-    The count runs on the small table itself (a cheap job), so the bound is
-    checked, not estimated; a larger table is returned unmarked and joined
-    the ordinary way.
+    Both are counted on the table itself (a cheap job, for it stops past
+    ``max_rows``), so the bound is checked, not estimated.  A larger table is
+    returned unmarked and joined the ordinary way, where adaptive execution
+    splits the partitions of hot keys.
     """
     from pyspark.sql import functions as F
 
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = F.sum(F.length(F.to_json(F.struct("*"))))
+    rows, chars = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and chars <= max_chars else df
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

@@ -57,16 +57,21 @@ def write_version(df: DataFrame, root: str) -> str:
     return path
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
+def versions(spark: SparkSession, root: str) -> list[str]:
+    """The folders of all committed versions below ``root``, oldest first."""
     fs, p = file_system(spark, root)
     if not fs.exists(p):
-        return None
+        return []
     names = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if name.startswith("v-") and fs.exists(st.getPath().suffix("/_SUCCESS")):
             names.append(name)
-    return f"{root.rstrip('/')}/{max(names)}" if names else None
+    return [f"{root.rstrip('/')}/{name}" for name in sorted(names)]
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    return max(versions(spark, root), default=None)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:

@@ -206,6 +206,17 @@ def dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     return accepted_rows(spark, out).select("target_table", "title", "page_id")
 
 
+def fresh_titles(articles: DataFrame, known_titles: DataFrame) -> DataFrame:
+    """A stream of ``articles`` with each (target_table, title) once, and none that is stored.
+
+    For sinks that can't be read back.  Accepted titles live in the stream's own
+    state, which its checkpoint keeps and no watermark expires; the state holds
+    the two key columns only.  Of titles that arrive together any one is taken.
+    """
+    key = ["target_table", "title"]
+    return articles.join(ing.read_history(known_titles), key, "left_anti").dropDuplicates(key)
+
+
 def stream_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-site inserted/duplicate/invalid counts kept up to date per micro-batch."""
     out = _stream_captures(spark, root, "summary", True)

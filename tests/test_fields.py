@@ -7,6 +7,8 @@ applies the same rules one page at a time.
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 import pytest
 
@@ -70,6 +72,26 @@ def test_first_category_rule_wins_among_thousands_of_terms(spark):
     assert got == {1: "early", 2: "late", 3: "default", 4: "default"}
 
 
+def test_looked_up_phrases_hit_as_a_search_would(spark):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("ab  ", k=n))
+    sets = [(f"r{s}", p, f"{s}/{p}", [text(rng.randint(0, 4)) for _ in range(3)], rng.random() < 0.8) for s in range(6) for p in range(4)]
+    pages = [(i, text(rng.randint(0, 12)), f"r{i % 6}") for i in range(300)]
+
+    def first(body: str, rule_set: str) -> str:
+        for name, _, label, terms, padded in sets:
+            if name == rule_set and any((f" {t} " if padded else t) in body for t in terms):
+                return label
+        return "default"
+
+    rules = spark.createDataFrame(sets, "rule_set string, priority int, label string, terms array<string>, padded boolean")
+    rows = spark.createDataFrame(pages, "page_id int, content string, rule_set string").selectExpr(
+        "*", "array('x') crumbs", "'body_rules' category_mode", "'' category_fixed", "'default' category_default"
+    )
+    got = {r.page_id: r.category for r in with_category(rows, rules).collect()}
+    assert got == {i: first(body, rule_set) for i, body, rule_set in pages}
+
+
 def test_cleanups_reach_the_gate(spark):
     from pyspark.sql import functions as F
 

@@ -100,3 +100,21 @@ def test_stream_appends_layout_rows_per_target_table(spark, streamed):
     assert written == acc
     report = spark.read.parquet(f"{out}/image_report").collect()
     assert report and all(r.stored for r in report)
+
+
+def test_titles_in_stream_state_survive_a_restart(spark):
+    base = sess.new_run_dir(spark, "titles")
+    known = spark.createDataFrame([("t", "stored")], "target_table string, title string")
+
+    def arrive(*titles: str) -> list[str]:
+        """Titles the stream accepts when these arrive, in a run of its own."""
+        schema = "target_table string, title string"
+        spark.createDataFrame([("t", x) for x in titles], schema).write.mode("append").parquet(f"{base}/in")
+        fresh = update_run.fresh_titles(spark.readStream.schema(schema).parquet(f"{base}/in"), known)
+        accepted: list[str] = []
+        query = fresh.writeStream.foreachBatch(lambda rows, _: accepted.extend(r.title for r in rows.collect()))
+        query.option("checkpointLocation", f"{base}/state").trigger(availableNow=True).start().awaitTermination()
+        return sorted(accepted)
+
+    assert arrive("a", "a", "stored", "b") == ["a", "b"]
+    assert arrive("b", "Stored", "c", "a") == ["Stored", "c"]
