@@ -11,25 +11,21 @@ a range as soon as its shared prefix is more than one edit away.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.llm.tables import read_table
 from pagemill.session import broadcast_if_small, materialize
 
 SHORTEST = 7
 FEWEST = 2
 # A word is a variant of a near one that is this many times as frequent.
 TIMES = 10
-# One run in so many loses a letter, as a typing error would take it.
-ERROR_EVERY = 31
 
 # Words a task counts before it passes them on, and words it compares at a time.
 COUNTED_WORDS = 500_000
@@ -42,28 +38,19 @@ _RUNS = re.compile(rf"[A-Za-zÀ-ÿ]{{{SHORTEST},}}")
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
-def words_with_errors(doc_id: int | None, text: str | None, every: int = ERROR_EVERY) -> Counter:
-    """Uses of each word of a document, some of them with a letter missing.
-
-    Words are runs of Latin letters with A-Z in lower case, ``SHORTEST`` letters
-    at least.  Which ones lose a letter depends on the id and the word alone.
-    """
-    runs: Counter = Counter()
-    for run, uses in Counter(_RUNS.findall(text or "")).items():
-        runs[run.translate(_LOWER)] += uses
-    found: Counter = Counter()
-    for run, uses in runs.items():
-        check = zlib.crc32(f"{'' if doc_id is None else doc_id}:{run}".encode())
-        if check % every == 0:
-            at = check % len(run)
-            run = run[:at] + run[at + 1 :]
-        if len(run) >= SHORTEST:
-            found[run] += uses
-    return found
+def word_uses(text: str | None) -> Counter:
+    """Uses of each word of a text: runs of at least ``SHORTEST`` Latin letters, A-Z in lower case."""
+    uses: Counter = Counter()
+    for run, n in Counter(_RUNS.findall(text or "")).items():
+        uses[run.translate(_LOWER)] += n
+    return uses
 
 
 def vocabulary(docs: DataFrame, fewest: int = FEWEST) -> DataFrame:
-    """``word`` and ``n``, its uses in all texts, of words used ``fewest`` times or more."""
+    """``word`` and ``n``, its uses in all texts, of words used ``fewest`` times or more.
+
+    Only ``text`` of ``docs`` is read; a null text has no words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, int] = {}
@@ -72,15 +59,15 @@ def vocabulary(docs: DataFrame, fewest: int = FEWEST) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.int64())], names=["word", "n"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for word, uses in words_with_errors(doc_id, text.as_py()).items():
+            for text in batch.column(0):
+                for word, uses in word_uses(text.as_py()).items():
                     totals[word] = totals.get(word, 0) + uses
                 if len(totals) > COUNTED_WORDS:
                     yield counted()
                     totals.clear()
         yield counted()
 
-    partial = docs.select("doc_id", "text").mapInArrow(count, "word string, n long")
+    partial = docs.select("text").mapInArrow(count, "word string, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
 
 
@@ -235,13 +222,13 @@ def near_counts(words: DataFrame) -> DataFrame:
     )
 
 
-def variants(words: DataFrame, times: int = TIMES) -> DataFrame:
-    """``word``, ``form``, ``root``, ``n``, ``n_near``, ``form_n`` of each distinct word.
+def variants(docs: DataFrame, times: int = TIMES) -> DataFrame:
+    """The words of all texts of ``docs`` and the usual spellings they may stand for.
 
-    A word's form is its most frequent near word if that is ``times`` as frequent,
+    ``word``, ``form``, ``root``, ``n``, ``n_near``, ``form_n`` of each word.  A word's form is its most frequent near word if that is ``times`` as frequent,
     else null.  Its root is the last word reached by following forms.
     """
-    counted = materialize(near_counts(words), "near-words")
+    counted = materialize(near_counts(materialize(vocabulary(docs), "vocabulary")), "near-words")
     is_form = F.col("near.n") >= times * F.col("n")
     steps = materialize(counted.where(is_form).select("word", F.col("near.word").alias("root")), "spelling-forms")
     # Each form is ``times`` as frequent as the last, so ways are short; every round doubles the steps taken.
@@ -255,8 +242,3 @@ def variants(words: DataFrame, times: int = TIMES) -> DataFrame:
     return counted.join(steps, "word", "left").select(
         "word", form("word").alias("form"), F.coalesce("root", "word").alias("root"), "n", "n_near", form("n").alias("form_n")
     )
-
-
-def document_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """The words of all documents with their near words, forms and roots."""
-    return variants(materialize(vocabulary(read_table(spark, folder, "documents")), "vocabulary"))
