@@ -9,6 +9,7 @@ from pagemill.session import ready
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
+    "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
