@@ -5,17 +5,20 @@ as the ids of its bytes and is folded: the lowest-ranked pair of neighbours is
 merged until no pair has a rank.  Ranks lie in constant hash tables inside the
 plan, so encoding needs neither Python nor a join.  Distinct words that are
 frequent in a sample of the corpus are folded once, ahead; all others are
-folded where they occur, so the sample affects speed only.
+folded where they occur, so the sample affects speed only.  A fold copies its
+word at every merge, so the few very long words are merged with a heap instead.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 import uuid
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +37,10 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Documents sampled for frequent words, and how many words are folded ahead.
 SAMPLE_DOCUMENTS = 16_000
 AHEAD_WORDS = 200_000
-BUCKETS = 1 << 18
-# Bytes from which a word merges all occurrences of a pair at once.
+BUCKETS = 1 << 16
+# Words of more bytes are merged in Python; they have this many characters at least.
 LONG_WORD = 256
+_MAY_BE_LONG = rf"[^{SPACE}]{{{LONG_WORD // 4}}}|{SPACE}{{{LONG_WORD // 4}}}"
 NO_RANK = (1 << 31) - 1
 # Stands beside the outer tokens of a word; no pair holds it.
 END = 1 << 24
@@ -67,11 +71,12 @@ def _buckets(bucket: np.ndarray, keys: pa.Array, values: pa.Array) -> pa.Array:
 class Vocabulary:
     """The constant tables of one rank file, held in session variables.
 
-    A variable's value becomes a literal of the plans that use it.
+    A variable's value becomes a literal of the plans that use it.  :meth:`close`
+    drops the variables once those plans are made.
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
-        self.spark = spark
+        self.spark, self.ranks, self.names = spark, ranks, []
         pairs = [
             (ranks[token[:k]], ranks[token[k:]], rank)
             for token, rank in ranks.items()
@@ -93,19 +98,26 @@ class Vocabulary:
     def _constant(self, values: pa.Array, kind: str) -> Column:
         name = f"bpe_{uuid.uuid4().hex[:12]}"
         whole = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        self.names.append(name)
         self.spark.sql(f"DECLARE VARIABLE {name} array<{kind}>")
         self.spark.sql(f"SET VARIABLE {name} = (SELECT v FROM {{row}})", row=self.spark.createDataFrame(pa.table({"v": whole})))
         return F.expr(name)
 
-    def use(self, body: Callable[[Column], Column]) -> Column:
-        """``body`` of a struct that has the tables."""
-        return bind(F.struct(*(c.alias(n) for n, c in self.tables.items())), body)
+    def close(self) -> None:
+        for name in self.names:
+            self.spark.sql(f"DROP TEMPORARY VARIABLE {name}")
+        self.names.clear()
+
+    def use(self, body: Callable[[Column], Column], **more: Column) -> Column:
+        """``body`` of a struct that has the tables, and ``more`` columns."""
+        return bind(F.struct(*(c.alias(n) for n, c in {**self.tables, **more}.items())), body)
 
     def fold_ahead(self, docs: DataFrame) -> None:
         """Fold the words most frequent in a sample of ``docs`` once."""
         chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
         sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
         counts = sample.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
+        counts = counts.where(F.octet_length("word") <= LONG_WORD)
         frequent = counts.orderBy(F.desc("count"), "word").limit(AHEAD_WORDS).repartition(64)
         rows = frequent.select(
             "word", _word_bucket(F.col("word")).alias("bucket"), self.use(lambda t: fold(F.col("word"), t)).alias("ids")
@@ -166,24 +178,42 @@ def _entries(ids: Column, t: Column) -> Column:
     return F.transform(ids, lambda a, i: _entry(a, F.coalesce(F.get(ids, i + 1), F.lit(END)), t))
 
 
-def _merge_all(s: Column, t: Column) -> Column:
-    """Merge every occurrence of the lowest-ranked pair at once, from the left.
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of one word: the lowest-ranked pair of neighbours merges first, from the left."""
+    size = len(word)
+    # Where the token that starts at a byte ends, and where the one that ends there starts.
+    end, start = list(range(1, size + 1)), list(range(-1, size))
+    pairs: list[tuple[int, int, int, int]] = []
 
-    The result is that of single merges, for a token never ranks below the
-    parts it is merged from.
-    """
-    low = _rank_of(F.array_min(s))
-    found = F.filter(F.transform(s, lambda x, i: F.when(_rank_of(x) == low, i)), lambda i: i.isNotNull())
-    # Where occurrences overlap, as in a run of one byte, every second one merges.
-    apart = bind(found, lambda q: bind(F.transform(q, lambda i, j: i - j), lambda d: F.filter(
-        q, lambda i, j: (j - F.array_position(d, i - j) + 1) % 2 == 0)))
-    ids = F.transform(s, _id_of)
-    merged = bind(apart, lambda q: bind(ids, lambda p: F.concat(
-        F.slice(p, 1, q[0]),
-        F.flatten(F.transform(q, lambda i, j: F.concat(
-            F.array(low), F.slice(p, i + 3, F.coalesce(F.get(q, j + 1), F.size(p)) - i - 2)))),
-    )))
-    return F.when(low < NO_RANK, bind(merged, lambda p: _entries(p, t))).otherwise(s)
+    def add(a: int, b: int) -> None:
+        """Queue the tokens that start at ``a`` and ``b``."""
+        if a >= 0 and b < size and (rank := ranks.get(word[a : end[b]])) is not None:
+            heapq.heappush(pairs, (rank, a, b, end[b]))
+
+    for a in range(size - 1):
+        add(a, a + 1)
+    while pairs:
+        _, a, b, last = heapq.heappop(pairs)
+        if end[a] == b and end[b] == last:  # neither has merged with another since
+            end[a], end[b], start[last] = last, 0, a
+            add(start[a], a)
+            add(a, last)
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[word[at : end[at]]])
+        at = end[at]
+    return ids
+
+
+def _long_words(text: Column, ranks: dict[bytes, int]) -> Column:
+    """A map from the long words of a text to their ids; null for a text without any."""
+
+    def merge(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda words: None if words is None else [merge_long(w.encode(), ranks) for w in words])
+
+    long = F.array_distinct(F.filter(split_words(text), lambda w: F.octet_length(w) > LONG_WORD))
+    long = F.when(text.rlike(_MAY_BE_LONG), long)
+    return F.map_from_arrays(long, F.pandas_udf(merge, "array<array<int>>")(long))
 
 
 def fold(word: Column, t: Column) -> Column:
@@ -197,21 +227,20 @@ def fold(word: Column, t: Column) -> Column:
     start = bind(F.concat(F.array(F.lit(END)), codes, F.array(F.lit(END))), lambda ids: _entries(ids, t))
     steps = F.sequence(F.lit(2), F.greatest(size, F.lit(2)))
     inner = lambda s: F.transform(F.slice(s, 2, F.size(s) - 2), lambda x: _id_of(x).cast("int"))
-    return F.when(size <= LONG_WORD, F.aggregate(steps, start, lambda s, _: _merge_first(s, t), inner)).otherwise(
-        F.aggregate(steps, start, lambda s, _: _merge_all(s, t), inner)
-    )
+    return F.aggregate(steps, start, lambda s, _: _merge_first(s, t), inner)
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of a text, without special tokens; null counts as empty."""
 
     def ids(t: Column) -> Column:
-        if "ahead" not in vocabulary.tables:
-            return F.flatten(F.transform(split_words(text), lambda w: fold(w, t)))
         known = lambda w: F.try_element_at(t.ahead[_word_bucket(w)], w)
-        return F.flatten(F.transform(split_words(text), lambda w: F.coalesce(known(w), fold(w, t))))
+        each = lambda w: F.when(F.octet_length(w) > LONG_WORD, t.long[w]).otherwise(
+            F.coalesce(known(w), fold(w, t)) if "ahead" in vocabulary.tables else fold(w, t)
+        )
+        return F.flatten(F.transform(split_words(text), each))
 
-    return vocabulary.use(ids)
+    return vocabulary.use(ids, long=_long_words(text, vocabulary.ranks))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -225,7 +254,9 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``docs`` with one more column, ``token_ids``; a column of that name is replaced."""
     vocabulary = Vocabulary(docs.sparkSession, read_ranks(rank_file))
     vocabulary.fold_ahead(docs)
-    return docs.withColumn("token_ids", encode(docs["text"], vocabulary))
+    encoded = docs.withColumn("token_ids", encode(docs["text"], vocabulary))
+    vocabulary.close()
+    return encoded
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -244,4 +275,6 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
             F.sha2(decode(ids, vocabulary), 256).alias("decoded_sha256"),
         )
 
-    return docs.select("doc_id", bind(encode(F.col("text"), vocabulary), digests).alias("d")).select("doc_id", "d.*")
+    encoded = docs.select("doc_id", bind(encode(F.col("text"), vocabulary), digests).alias("d")).select("doc_id", "d.*")
+    vocabulary.close()
+    return encoded

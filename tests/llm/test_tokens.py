@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import time
 import zlib
 
 import numpy as np
@@ -79,6 +81,22 @@ def test_byte_bpe_matches_the_library(spark, docs, ahead):
         assert bytes(row.raw) == (row.text or "").encode()
 
 
+def test_very_long_words_take_seconds(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(TOKENIZERS, byte_bpe.RANK_FILE))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(6)
+    # Made-up blobs without a space, as encoded files leave them in pages.
+    blobs = ["".join(rng.choices(letters, k=100_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ab", "é漢x")]
+    texts = [*blobs, f"before {blobs[0][:300]} {blobs[0][:300]} after", "x" * 64]
+    vocabulary = byte_bpe.Vocabulary(spark, ranks)
+    encoded = spark.createDataFrame([(t,) for t in texts], "text string").select("text", byte_bpe.encode(F.col("text"), vocabulary).alias("ids"))
+    vocabulary.close()
+    began = time.monotonic()
+    rows = encoded.collect()
+    assert time.monotonic() - began < 60
+    assert all(row.ids == library.encode_ordinary(row.text) for row in rows)
+
+
 def test_byte_bpe_digests(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
