@@ -1,8 +1,8 @@
 """Token counts with a whole-token shortcut.
 
-Most words of a text are tokens of the vocabulary.  Which vocabulary strings
-encode alone as one token is proved once, ahead; such words count as one
-without being encoded, and only the others are merged.
+A text is cut into words by the vocabulary's split pattern.  Which vocabulary
+strings encode alone as one token is proved once, ahead; such words count as
+one without being encoded, and only the others are merged.
 """
 
 from __future__ import annotations
@@ -10,18 +10,21 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pagemill.llm.tables import read_table
-from pagemill.llm.word_tokens import memo, words
+from pagemill.llm.word_tokens import SPLIT, groups, memo
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_TOKENS = 512
-# Texts whose words are gathered before the unknown ones are encoded.
+# Texts, and their characters, whose words are gathered before the unknown ones are encoded.
 GROUP = 256
+GROUP_CHARS = 8_000_000
 
 
 def whole_tokens(tokenizer: Tokenizer) -> list[str]:
@@ -29,7 +32,13 @@ def whole_tokens(tokenizer: Tokenizer) -> list[str]:
     ids = range(tokenizer.get_vocab_size())
     strings = tokenizer.decode_batch([[i] for i in ids], skip_special_tokens=False)
     found = tokenizer.encode_batch(strings, add_special_tokens=False)
-    return [s for i, s, e in zip(ids, strings, found) if e.ids == [i] and words(s) == [s]]
+    cut = regex.compile(SPLIT).findall
+    return [s for i, s, e in zip(ids, strings, found) if e.ids == [i] and cut(s) == [s]]
+
+
+def _lengths(ids: np.ndarray, ends: np.ndarray) -> list[int]:
+    """How many ids each word has."""
+    return np.diff(ends, prepend=0).tolist()
 
 
 def token_count(text: Column, definition: str) -> Column:
@@ -42,11 +51,12 @@ def token_count(text: Column, definition: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = memo(definition, len, whole)
+        known = memo(definition, _lengths, whole)
         for texts in batches:
             counts: list[int] = []
-            for at in range(0, len(texts), GROUP):
-                cut = [words(t) if t else [] for t in texts.iloc[at : at + GROUP]]
+            texts = texts.tolist()
+            for start, end in groups(texts, GROUP, GROUP_CHARS):
+                cut = [known.words(t) for t in texts[start:end]]
                 known.learn(cut)
                 counts += [sum(map(known.__getitem__, w)) for w in cut]
             yield pd.Series(counts, dtype="int64")

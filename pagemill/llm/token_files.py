@@ -12,7 +12,6 @@ them and a failed task leaves nothing half written.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator
 
@@ -23,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill.llm.tables import read_table
-from pagemill.llm.word_tokens import memo, words
+from pagemill.llm.word_tokens import groups, memo
 from pagemill.session import broadcast_if_small, new_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-# Documents of a file and of a segment.
+# Documents of a file and of a segment, and characters of a segment, unless one document is longer.
 FILE_DOCUMENTS = 8_000
 SEGMENT_DOCUMENTS = 1_000
+SEGMENT_CHARS = 16_000_000
 
 SEGMENT = "part int, segment int, doc_ids array<long>, n_tokens array<int>, ranked binary, control binary, data binary"
 
@@ -41,8 +41,10 @@ COUNTED_IDS = 1 << 20
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
 
 
-def _raw(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _raw(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The ids of each word as little-endian bytes."""
+    raw, ends = ids.astype("<u4").tobytes(), (4 * ends).tolist()
+    return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -88,12 +90,12 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
         known = memo(definition, _raw)
         part, segment, end = TaskContext.get().partitionId(), 0, np.uint32(end_id).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), SEGMENT_DOCUMENTS):
-                some = batch.slice(at, SEGMENT_DOCUMENTS)
-                cut = [words(t) if t else [] for t in some.column("text").to_pylist()]
+            texts, doc_ids = (batch.column(c).to_pylist() for c in ("text", "doc_id"))
+            for start, stop in groups(texts, SEGMENT_DOCUMENTS, SEGMENT_CHARS):
+                cut = [known.words(t) for t in texts[start:stop]]
                 known.learn(cut)
                 raw = [b"".join([*map(known.__getitem__, w), end]) for w in cut]
-                row = (part, segment, some.column("doc_id").to_pylist(), [len(r) // 4 for r in raw])
+                row = (part, segment, doc_ids[start:stop], [len(r) // 4 for r in raw])
                 row += pack(np.frombuffer(b"".join(raw), "<u4"))
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
                 segment += 1

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pagemill.llm import byte_bpe, token_counts, token_files
+from pagemill.llm import byte_bpe, token_counts, token_files, word_tokens
 from pagemill.llm.tables import SCHEMAS
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -48,6 +48,31 @@ def test_counts_match_the_library(docs, definition):
     assert found == {i: len(ids) for i, ids in enumerate(library_ids(definition))}
 
 
+def test_words_are_forgotten_beyond_the_limit(definition, monkeypatch):
+    monkeypatch.setattr(word_tokens, "MEMO_CHARS", 150)
+    known = word_tokens.Memo(definition, token_counts._lengths, {"a": 1})
+    for text in ("some words", "other words", "more words still"):
+        known.learn([known.words(text)])
+        assert known.held < 150 + 3 * (word_tokens.WORD_CHARS + 6)
+        assert set(known) == {"a", *known.words(text)}
+
+
+def test_groups_are_bounded_in_texts_and_characters():
+    texts = ["x" * 7, None, "", "x" * 5, "x" * 30, "x", "x", "x", "x"]
+    assert [*word_tokens.groups(texts, 3, 10)] == [(0, 3), (3, 4), (4, 5), (5, 8), (8, 9)]
+    assert [*word_tokens.groups([], 3, 10)] == []
+
+
+def test_few_very_long_texts_give_several_segments(spark, definition, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_CHARS", 50_000)
+    docs = spark.createDataFrame([(i, "long text " * 4_000, "en", "a", 0) for i in range(5)], SCHEMAS["documents"])
+    path = f"{scratch}/long-token-files-test-{os.getpid()}"
+    token_files.write_token_files(docs, definition, path)
+    segments = token_files.read_token_files(spark, path)
+    assert sorted(r.doc_ids for r in segments.collect()) == [[i] for i in range(5)]
+    assert len({(r.n_tokens, r.ids_crc32) for r in token_files.decoded_documents(segments).collect()}) == 1
+
+
 def test_packed_ids_come_back():
     rng = np.random.default_rng(2)
     for ids in ([], [7], rng.integers(0, 2**32, 1_003), np.minimum(rng.zipf(1.2, 200_000), 2**31)):
