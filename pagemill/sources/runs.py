@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagemill.sources.sinks import file_system
 
@@ -59,6 +60,24 @@ class RunStore:
         with ThreadPoolExecutor(len(tables)) as writers:
             list(writers.map(save, tables))
 
+    def start_all(self, names: list[str]) -> list[Run]:
+        """A new attempt at each of several runs, to be written together by :meth:`write_all`."""
+        attempt = uuid.uuid4().hex[:12]
+        return [Run(self.start(name).name, attempt) for name in names]
+
+    def write_all(self, runs: list[Run], tables: dict[str, DataFrame]) -> None:
+        """Write tables of all ``runs`` at once; their column ``run`` names each row's run."""
+
+        def save(table: str) -> None:
+            rows = tables[table].hint("rebalance", "run").withColumn("attempt", F.lit(runs[0].attempt))
+            rows.write.mode("append").partitionBy("run", "attempt").parquet(f"{self.root}/{table}")
+            for run in runs:  # a run without rows has an empty folder
+                fs, folder = file_system(self.spark, f"{self.root}/{table}/{run.folder}")
+                fs.mkdirs(folder)
+
+        with ThreadPoolExecutor(len(tables)) as writers:
+            list(writers.map(save, tables))
+
     def commit(self, run: Run) -> None:
         """Make everything written for ``run`` visible at once."""
         fs, record = file_system(self.spark, f"{self.root}/_commits/{run.name}@{run.attempt}")

@@ -178,3 +178,35 @@ def test_inline_end_tag_leaves_blocks_open():
 def test_tags_in_title_and_textarea_are_text():
     found = scan("<title>a <h1>no</h1> <script> b</title><textarea><h1>no</h1></textarea><h1>yes</h1>")
     assert found["h1"] == "yes"
+
+
+def test_links_alone_are_those_of_the_full_scan(monkeypatch):
+    """Pieces of markup in random order, made up for the test."""
+    import random
+
+    from pagemill.functions import html
+
+    pieces = [
+        "<a href=x>", "<a href='y' HREF=z/>", "<A  href = q>", "<area href>", '<a class="a>b" href="?a=1&not=2&amp;c">', "<a", "</a>",
+        "<title>", "</title>", "<title/>", "<script>", "</script>", "</ script>", "<style>", "</style >", "<textarea>", "</textarea>",
+        "<iframe>", "</iframe>", "<noscript>", "</noscript>", "<!--", "-->", "--", "<!", "<?", "<!doctype html>", "<![CDATA[", "]]>",
+        "<p", "<br/>", "<", ">", '"', "'", "/", "=", "&", " ", "\n", "\r", "t", "\x00", "\xa0",
+    ]
+    rng = random.Random(3)
+    for _ in range(20_000):
+        page = "".join(rng.choice(pieces) for _ in range(rng.randrange(9)))
+        assert html.page_hrefs(page) == html.scan_page(page, None, None)["hrefs"], page
+    page = "<!doctype html><title>a < b</title><script>if (a<b) '<a href=no>'</script><!-- <a href=no> --><p title='<a href=no>'><a href=/yes>t</a>"
+    monkeypatch.setattr(html, "scan_page", None)  # well-formed pages go without it
+    assert html.page_hrefs(page) == ["/yes"]
+
+
+def test_quickly_resolved_links_are_those_of_the_standard_library():
+    from itertools import product
+    from urllib.parse import urljoin
+
+    from pagemill.functions.html import resolve_links
+
+    for base in ("https://a.example/x/y?z", "http://a.example:80", "HTTP://A.example/", "https://u@h/q", "https://h?x", "foo"):
+        for parts in product(["/", "/a", "/..", "/.b"], ["", "/", "//", "b.html", ";c"], ["", "?d=1&e=/", "?f g"]):
+            assert resolve_links(base, ["".join(parts)]) == [urljoin(base, "".join(parts))]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from conftest import SF0001, table_dirs
@@ -105,3 +106,27 @@ def test_stored_graph_is_the_crawl_graph_and_stays(spark):
     stored = link_graph.current_links(store).selectExpr("site", "src_key", "explode(dst_keys) AS dst_key")
     crawled = link_jobs.crawl_edges(Tables(spark, SF0001))
     assert not stored.isEmpty() and stored.exceptAll(crawled).isEmpty()
+
+
+def test_days_are_caught_up_on_together_and_later_ones_added(spark):
+    """A store filled in two calls is the same as one filled at once, also for a day without new urls."""
+    names = ("captures", "site_profiles", "url_rules")  # all that the job reads
+    rows = {name: spark.read.parquet(f"{SF0001}/{name}.parquet") for name in names}
+    day = F.to_date("fetched_at")
+    last = rows["captures"].agg(F.max(day)).first()[0]
+    again = rows["captures"].where(F.col("html") != "").orderBy(F.desc("fetched_at"), "page_id").limit(1).selectExpr(
+        "page_id + 1000000 AS page_id", "site", "url", "status", "timed_out", "fetched_at + INTERVAL 3 DAYS AS fetched_at", "html"
+    )
+    captures = rows["captures"].unionByName(again)
+    folders = {}
+    for part, kept in {"early": captures.where(day < F.lit(last)), "all": captures}.items():
+        folders[part] = sess.new_run_dir(spark, f"input-{part}")
+        for name in names:
+            (kept if name == "captures" else rows[name]).write.parquet(f"{folders[part]}/{name}.parquet")
+    at_once, in_two = sess.new_run_dir(spark, "graph"), sess.new_run_dir(spark, "graph")
+    expected = sorted(map(tuple, link_graph.update_link_graph(spark, folders["all"], at_once).collect()))
+    link_graph.update_link_graph(spark, folders["early"], in_two)
+    assert sorted(map(tuple, link_graph.update_link_graph(spark, folders["all"], in_two).collect())) == expected
+    assert expected[-1][0] > last and expected[-1][-1] == 0
+    attempts = [len({run.attempt for run in RunStore(spark, out).committed().values()}) for out in (at_once, in_two)]
+    assert attempts == [1, 2]
