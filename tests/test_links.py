@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 
 import brute
-from conftest import SF001, table_dirs
+from conftest import SF0001, SF001, table_dirs
+from pagemill import session as sess
 from pagemill.functions.html import scan_page
 from pagemill.operators import links as lk
 from pagemill.plans import link_jobs
@@ -105,3 +106,12 @@ def test_first_matching_rule_wins_among_thousands(spark):
     links = spark.createDataFrame([(i, i, *u) for i, u in enumerate(urls)], "page_id long, pos int, site string, dst_url string")
     got = {r.page_id: (r.rule_no, r.is_article, r.follow) for r in lk.route_urls(links, rules).collect()}
     assert got == {0: (7, True, False), 1: (5000, True, False), 2: (5001, False, True)}
+
+
+@pytest.mark.parametrize("job", [link_jobs.link_depth])
+def test_crawl_jobs_read_links_only(spark, job):
+    """They need none of the tables that article fields are made with."""
+    folder = sess.new_run_dir(spark, "input")
+    for name in ("captures", "seeds", "site_profiles", "url_rules"):
+        spark.read.parquet(f"{SF0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    assert sorted(map(tuple, job(spark, folder).collect()), key=str) == sorted(map(tuple, job(spark, SF0001).collect()), key=str)
