@@ -108,7 +108,7 @@ def test_first_matching_rule_wins_among_thousands(spark):
     assert got == {0: (7, True, False), 1: (5000, True, False), 2: (5001, False, True)}
 
 
-@pytest.mark.parametrize("job", [link_jobs.link_depth, link_jobs.crawl_frontier])
+@pytest.mark.parametrize("job", [link_jobs.link_depth, link_jobs.crawl_frontier, link_jobs.next_fetch_list])
 def test_crawl_jobs_read_links_only(spark, job):
     """They need none of the tables that article fields are made with."""
     folder = sess.new_run_dir(spark, "input")
