@@ -3,10 +3,11 @@
 A text is cut into words by the vocabulary's split pattern.  Each word starts
 as the ids of its bytes and is folded: the lowest-ranked pair of neighbours is
 merged until no pair has a rank.  Ranks lie in constant hash tables inside the
-plan, so encoding needs neither Python nor a join.  Distinct words that are
-frequent in a sample of the corpus are folded once, ahead; all others are
-folded where they occur, so the sample affects speed only.  A fold copies its
-word at every merge, so the few very long words are merged with a heap instead.
+plan, so encoding needs no join.  Distinct words that are
+frequent in a sample of the corpus are folded once, ahead.  Folding a rare word
+where it occurs takes several times as long as merging it in Python, so in a
+table the rare words (about 7% in text like the sample) are merged there by the
+same rule, equal ones once a batch.  The sample affects speed only.
 """
 
 from __future__ import annotations
@@ -178,7 +179,7 @@ def _entries(ids: Column, t: Column) -> Column:
     return F.transform(ids, lambda a, i: _entry(a, F.coalesce(F.get(ids, i + 1), F.lit(END)), t))
 
 
-def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one word: the lowest-ranked pair of neighbours merges first, from the left."""
     size = len(word)
     # Where the token that starts at a byte ends, and where the one that ends there starts.
@@ -205,11 +206,18 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def merge_words(rows: pa.ListArray, ranks: dict[bytes, int]) -> pa.ListArray:
+    """The token ids of each word in arrays of words; null for null.  Equal words are merged once."""
+    coded = rows.values.dictionary_encode()
+    ids = pa.array([merge_word(w.encode(), ranks) for w in coded.dictionary.to_pylist()], pa.list_(pa.int32()))
+    return pa.ListArray.from_arrays(rows.offsets, ids.take(coded.indices))
+
+
 def _long_words(text: Column, ranks: dict[bytes, int]) -> Column:
     """A map from the long words of a text to their ids; null for a text without any."""
 
     def merge(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda words: None if words is None else [merge_long(w.encode(), ranks) for w in words])
+        return texts.map(lambda words: None if words is None else [merge_word(w.encode(), ranks) for w in words])
 
     long = F.array_distinct(F.filter(split_words(text), lambda w: F.octet_length(w) > LONG_WORD))
     long = F.when(text.rlike(_MAY_BE_LONG), long)
@@ -231,7 +239,11 @@ def fold(word: Column, t: Column) -> Column:
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of a text, without special tokens; null counts as empty."""
+    """The token ids of a text, without special tokens; null counts as empty.
+
+    Words not folded ahead are folded where they occur; for whole tables
+    :func:`with_token_ids` is faster.
+    """
 
     def ids(t: Column) -> Column:
         known = lambda w: F.try_element_at(t.ahead[_word_bucket(w)], w)
@@ -243,6 +255,34 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     return vocabulary.use(ids, long=_long_words(text, vocabulary.ranks))
 
 
+def _look_up(text: Column, vocabulary: Vocabulary) -> Column:
+    """The words of a text as two arrays: ``known`` ids, and the ``rest`` of the words; each is null where the other isn't."""
+
+    def ids(t: Column) -> Column:
+        return F.transform(t.words, lambda w: F.try_element_at(t.ahead[_word_bucket(w)], w))
+
+    def parted(words: Column) -> Column:
+        if "ahead" not in vocabulary.tables:
+            return F.struct(F.transform(words, lambda w: F.lit(None).cast("array<int>")).alias("known"), words.alias("rest"))
+        rest = lambda known: F.zip_with(words, known, lambda w, k: F.when(k.isNull(), w))
+        return bind(vocabulary.use(ids, words=words), lambda known: F.struct(known.alias("known"), rest(known).alias("rest")))
+
+    return bind(split_words(text), parted)
+
+
+def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``docs`` with the ids of ``text`` as ``token_ids``; a column of that name is replaced."""
+    ranks = vocabulary.ranks
+
+    @F.arrow_udf("array<array<int>>")
+    def merge(rows: pa.Array) -> pa.Array:
+        return merge_words(rows, ranks)
+
+    words = F.col("token_ids")
+    ids = F.zip_with(words["known"], merge(words["rest"]), lambda known, merged: F.coalesce(known, merged))
+    return docs.withColumn("token_ids", _look_up(docs["text"], vocabulary)).withColumn("token_ids", F.flatten(ids))
+
+
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that token ids stand for, as binary."""
     # Array elements join as strings only; the cast keeps bytes as they are.
@@ -254,7 +294,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``docs`` with one more column, ``token_ids``; a column of that name is replaced."""
     vocabulary = Vocabulary(docs.sparkSession, read_ranks(rank_file))
     vocabulary.fold_ahead(docs)
-    encoded = docs.withColumn("token_ids", encode(docs["text"], vocabulary))
+    encoded = with_token_ids(docs, vocabulary)
     vocabulary.close()
     return encoded
 
@@ -275,6 +315,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
             F.sha2(decode(ids, vocabulary), 256).alias("decoded_sha256"),
         )
 
-    encoded = docs.select("doc_id", bind(encode(F.col("text"), vocabulary), digests).alias("d")).select("doc_id", "d.*")
+    encoded = with_token_ids(docs.select("doc_id", "text"), vocabulary)
+    encoded = encoded.select("doc_id", bind(F.col("token_ids"), digests).alias("d")).select("doc_id", "d.*")
     vocabulary.close()
     return encoded

@@ -9,6 +9,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -106,6 +107,33 @@ def test_byte_bpe_matches_the_library(spark, docs, ahead):
         assert bytes(row.raw) == (row.text or "").encode()
 
 
+@pytest.mark.parametrize("ahead", [False, True])
+def test_token_ids_of_a_table_match_the_library(spark, docs, ahead):
+    ranks = byte_bpe.read_ranks(os.path.join(TOKENIZERS, byte_bpe.RANK_FILE))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    vocabulary = byte_bpe.Vocabulary(spark, ranks)
+    if ahead:
+        vocabulary.fold_ahead(docs.where("doc_id % 2 = 0"))
+    rows = byte_bpe.with_token_ids(docs, vocabulary).withColumn("raw", byte_bpe.decode(F.col("token_ids"), vocabulary)).collect()
+    vocabulary.close()
+    assert len(rows) == len(TEXTS)
+    for row in rows:
+        assert row.token_ids == library.encode_ordinary(row.text or "")
+        assert bytes(row.raw) == (row.text or "").encode()
+
+
+def test_words_not_folded_ahead_are_merged_once(monkeypatch):
+    ranks = byte_bpe.read_ranks(os.path.join(TOKENIZERS, byte_bpe.RANK_FILE))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    merged, merge_word = [], byte_bpe.merge_word
+    monkeypatch.setattr(byte_bpe, "merge_word", lambda word, ranks: merged.append(word) or merge_word(word, ranks))
+    # Made-up words; null stands for a word whose ids are known.
+    rows = [[" quorvel", None, " zintharp", " quorvel"], [], [None], [" zintharp", " größlich"]]
+    found = byte_bpe.merge_words(pa.array([["before"], *rows], pa.list_(pa.string()))[1:], ranks).to_pylist()
+    assert found == [[w and library.encode_ordinary(w) for w in row] for row in rows]
+    assert len(merged) == len(set(merged))
+
+
 def test_very_long_words_take_seconds(spark):
     ranks = byte_bpe.read_ranks(os.path.join(TOKENIZERS, byte_bpe.RANK_FILE))
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
