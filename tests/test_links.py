@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pandas as pd
 import pytest
 
@@ -115,3 +117,33 @@ def test_crawl_jobs_read_links_only(spark, job):
     for name in ("captures", "seeds", "site_profiles", "url_rules"):
         spark.read.parquet(f"{SF0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     assert sorted(map(tuple, job(spark, folder).collect()), key=str) == sorted(map(tuple, job(spark, SF0001).collect()), key=str)
+
+
+@pytest.fixture()
+def deep_site(spark):
+    """A made-up site of pages 0 to 10 that link to the next and to the seed, page 0; page 2 also skips to page 5, and 10 is not captured."""
+    folder = sess.new_run_dir(spark, "input")
+
+    def write(name: str, rows: list[dict]) -> None:
+        schema = spark.read.parquet(f"{SF0001}/{name}.parquet").schema
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema).write.parquet(f"{folder}/{name}.parquet")
+
+    links = {k: [k + 1, 0, *([5] if k == 2 else [])] for k in range(10)}
+    profile = spark.read.parquet(f"{SF0001}/site_profiles.parquet").first().asDict()
+    write("site_profiles", [profile | {"site": "deep", "allowed_domains": ["deep.example"], "max_depth": None}])
+    write("seeds", [{"site": "deep", "url": "http://deep.example/0", "depth": 0}])
+    write("url_rules", [{"site": "deep", "rule_no": 1, "allow": "/", "deny": [], "is_article": False, "follow": True}])
+    write("captures", [
+        {"page_id": k, "site": "deep", "url": f"http://deep.example/{k}", "status": 200, "timed_out": False,
+         "fetched_at": datetime(2024, 1, 1), "html": "".join(f'<a href="/{to}">x</a>' for to in found)}
+        for k, found in links.items()
+    ])
+    return folder
+
+
+def test_deep_crawl_takes_fewer_jobs_than_levels(spark, deep_site, monkeypatch):
+    written, materialize = [], sess.materialize
+    monkeypatch.setattr(sess, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    found = {r.url.rsplit("/", 1)[1]: r.depth for r in link_jobs.crawl_frontier(spark, deep_site).collect()}
+    assert found == {"0": 0, "1": 1, "2": 2, "3": 3, "4": 4, "5": 3, "6": 4, "7": 5, "8": 6, "9": 7, "10": 8}
+    assert written.count("crawl-level") < max(found.values())
