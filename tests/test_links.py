@@ -147,3 +147,11 @@ def test_deep_crawl_takes_fewer_jobs_than_levels(spark, deep_site, monkeypatch):
     found = {r.url.rsplit("/", 1)[1]: r.depth for r in link_jobs.crawl_frontier(spark, deep_site).collect()}
     assert found == {"0": 0, "1": 1, "2": 2, "3": 3, "4": 4, "5": 3, "6": 4, "7": 5, "8": 6, "9": 7, "10": 8}
     assert written.count("crawl-level") < max(found.values())
+
+
+def test_fetch_list_of_a_deep_site_takes_fewer_jobs_than_levels(spark, deep_site, monkeypatch):
+    written, materialize = [], sess.materialize
+    monkeypatch.setattr(sess, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    due = link_jobs.next_fetch_list(spark, deep_site).collect()
+    assert [(r.url, r.position, r.depth, r.attempts) for r in due] == [("http://deep.example/10", 1, 8, 0)]
+    assert written.count("crawl-level") < 8
