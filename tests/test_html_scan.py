@@ -210,3 +210,14 @@ def test_quickly_resolved_links_are_those_of_the_standard_library():
     for base in ("https://a.example/x/y?z", "http://a.example:80", "HTTP://A.example/", "https://u@h/q", "https://h?x", "foo"):
         for parts in product(["/", "/a", "/..", "/.b"], ["", "/", "//", "b.html", ";c"], ["", "?d=1&e=/", "?f g"]):
             assert resolve_links(base, ["".join(parts)]) == [urljoin(base, "".join(parts))]
+
+
+def test_whole_urls_are_kept_as_the_standard_library_does():
+    from itertools import product
+    from urllib.parse import urljoin
+
+    from pagemill.functions.html import resolve_links
+
+    for base in ("https://a.example/x/y?z", "http://a.example", "foo", ""):
+        for parts in product(["http://b.example", "https://b.example:80", "HTTP://B.example"], ["", "/", "//", "/a/../b", "/c;d"], ["", "?d=1&e=/", "?f g"]):
+            assert resolve_links(base, ["".join(parts)]) == [urljoin(base, "".join(parts))]

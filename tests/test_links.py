@@ -155,3 +155,17 @@ def test_fetch_list_of_a_deep_site_takes_fewer_jobs_than_levels(spark, deep_site
     due = link_jobs.next_fetch_list(spark, deep_site).collect()
     assert [(r.url, r.position, r.depth, r.attempts) for r in due] == [("http://deep.example/10", 1, 8, 0)]
     assert written.count("crawl-level") < 8
+
+
+def test_crawl_tests_each_link_url_once(spark, deep_site, monkeypatch):
+    """All ten pages link to page 0, whose URL is still routed only once."""
+    routed, with_route = [], lk.with_route
+
+    def noted(df, site, url, rules):
+        if url == "dst_url":
+            routed.extend(row[url] for row in df.collect())
+        return with_route(df, site, url, rules)
+
+    monkeypatch.setattr(lk, "with_route", noted)
+    link_jobs.next_fetch_list(spark, deep_site).collect()
+    assert sorted(routed) == sorted(f"http://deep.example/{k}" for k in range(11))
